@@ -163,8 +163,11 @@ def document_status(
     status = (
         F.when(malformed, "malformed").when(elements == 0, "empty").when(bad, "rejected").otherwise("ok")
     )
-    return F.struct(
-        elements.alias("elements"),
-        status.alias("status"),
-        F.when(status == "ok", elements).otherwise(F.lit(0).cast("bigint")).alias("records"),
+    return F.named_struct(
+        F.lit("elements"),
+        elements,
+        F.lit("status"),
+        status,
+        F.lit("records"),
+        F.when(status == "ok", elements).otherwise(F.lit(0).cast("bigint")),
     )

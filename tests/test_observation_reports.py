@@ -83,3 +83,29 @@ def test_quartiles_within_rank_tolerance(spark, odd_dir):
             target = math.ceil(p * n)
             allowed = {dates[i - 1] for i in range(max(1, target - slack), min(n, target + slack) + 1)}
             assert value in allowed, (auth, p, value)
+
+
+JSON_REPORTS = [
+    "manifest_entries",
+    "authority_publication_history",
+    "documents_to_refetch",
+    "manifest_coverage",
+    "file_freshness",
+    "unchanged_documents",
+    "unmatched_authority_names",
+    "business_type_validation",
+    "rating_value_validation",
+    "ratings_by_region",
+    "enriched_current_establishments",
+    "authority_history",
+]
+
+
+@pytest.mark.parametrize("name", JSON_REPORTS)
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_feed_report_matches_reference(spark, request, which, name):
+    from strata.plans import documents, lookups
+
+    folder = request.getfixturevalue(which)
+    fn = getattr(lookups, name, None) or getattr(documents, name)
+    check_query(fn(spark, folder), folder, name)
