@@ -30,6 +30,13 @@ _LOG = T.StructType(
 )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -101,10 +108,9 @@ class VersionedTable:
         return f"{self.path}/_log"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG).parquet(self.log_path)
-        except Exception:  # no version committed yet
+        if not path_exists(self.spark, self.log_path):
             return None
+        return self.spark.read.schema(_LOG).parquet(self.log_path)
 
     def current(self) -> tuple[int, str] | None:
         log = self._log()
