@@ -92,8 +92,12 @@ def authority_history(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def manifest_entries_of(responses: DataFrame) -> DataFrame:
-    """Work list of the newest authority responses: one row per listed file."""
+def manifest_entries_of(responses: DataFrame, parse_published: bool = True) -> DataFrame:
+    """Work list of the newest authority responses: one row per listed file.
+
+    ``last_published`` is the UTC timestamp of ``LastPublishedDate``, or its
+    text as published when ``parse_published`` is false.
+    """
     e = authority_elements(latest_responses(responses)).where(js.is_object(F.col("__e")))
     f = F.from_json(
         F.col("__e"),
@@ -105,7 +109,9 @@ def manifest_entries_of(responses: DataFrame) -> DataFrame:
         F.col("__r.LocalAuthorityId").alias("authority_id"),
         name.alias("authority_name"),
         F.col("__r.FileName").alias("file_url"),
-        js.utc_stamp(F.col("__r.LastPublishedDate")).alias("last_published"),
+        (js.utc_stamp(F.col("__r.LastPublishedDate")) if parse_published else F.col("__r.LastPublishedDate")).alias(
+            "last_published"
+        ),
     )
 
 
