@@ -46,27 +46,33 @@ def connected_components(
     gkeys = [_group_key(g) for g in groups]
 
     # Only nodes in a group with another member can be linked at all.
-    linked = None
+    keyed = keyed.withColumn("__linked", F.lit(False))
     for gk in gkeys:
         sizes = keyed.where(F.col(gk).isNotNull()).groupBy(gk).agg(F.count(F.lit(1)).alias("__n"))
-        multi = sizes.where(F.col("__n") >= 2).select(gk, F.lit(True).alias(f"{gk}__multi"))
-        keyed = keyed.join(multi, gk, "left")
-        flag = F.coalesce(F.col(f"{gk}__multi"), F.lit(False))
-        linked = flag if linked is None else (linked | flag)
-        keyed = keyed.withColumn(gk, F.when(flag, F.col(gk))).drop(f"{gk}__multi")
-    state = keyed.where(linked).withColumn(LABEL, F.col(node_col))
+        multi = sizes.where(F.col("__n") >= 2).select(gk, F.lit(True).alias("__multi"))
+        flag = F.coalesce(F.col("__multi"), F.lit(False))
+        keyed = (
+            keyed.join(multi, gk, "left")
+            .withColumn("__linked", F.col("__linked") | flag)
+            .withColumn(gk, F.when(flag, F.col(gk)))
+            .drop("__multi")
+        )
+    state = keyed.where(F.col("__linked")).drop("__linked").withColumn(LABEL, F.col(node_col))
 
+    state = state.checkpoint()
     for round_no in range(1, max_rounds + 1):
-        new = state
+        new = state.withColumn("__old", F.col(LABEL))
         for gk in gkeys:
             least = new.where(F.col(gk).isNotNull()).groupBy(gk).agg(F.min(LABEL).alias("__m"))
             new = new.join(least, gk, "left").withColumn(LABEL, F.least(F.col(LABEL), F.coalesce("__m", F.col(LABEL)))).drop("__m")
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
-        moved = new.alias("n").join(state.alias("o"), node_col).where(F.col(f"n.{LABEL}") < F.col(f"o.{LABEL}"))
-        done = moved.limit(1).count() == 0
-        state = new
-        if done:
+        new = new.withColumn("__moved", F.col(LABEL) < F.col("__old")).drop("__old")
+        # Materialise each round once: checkpointed every few rounds to cut
+        # lineage, cached in between.
+        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
+        moved = new.where(F.col("__moved")).limit(1).count() > 0
+        state.unpersist()
+        state = new.drop("__moved")
+        if not moved:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

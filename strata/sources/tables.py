@@ -6,9 +6,9 @@ caller supplies; nothing here names a fixed location.
 
 Replacing a table that is being read is not possible with plain Parquet, so
 tables that are rewritten from themselves (history) are stored as numbered
-versions in fresh folders with a small append-only commit log beside them; a
+versions in fresh folders with a commit marker per version beside them; a
 reader takes the newest committed version.  A failed write leaves an orphan
-folder that no log entry points to, and the previous version stays current.
+folder that no commit names, and the previous version stays current.
 """
 
 from __future__ import annotations
@@ -21,15 +21,6 @@ from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-_LOG = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -90,12 +81,20 @@ def write_parquet(df: DataFrame, path: str, *, mode: str = "append", partition_b
     writer.parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 class VersionedTable:
     """A Parquet table replaced by writing a new version beside the old one.
 
-    ``write`` stores the rows in ``<path>/v<version>-<id>`` and then appends one
-    row to ``<path>/_log``; ``read`` returns the newest logged version.  One
-    writer at a time is assumed.
+    ``write`` stores the rows in ``<path>/v<version>-<id>`` and then commits by
+    creating ``<path>/_commits/<version>``, a small file naming that folder;
+    creating it fails if another writer committed the same version first.
+    ``read`` returns the newest committed version.  Commits are file-system
+    calls on the driver, not Spark jobs.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -104,22 +103,25 @@ class VersionedTable:
         self.schema = schema
 
     @property
-    def log_path(self) -> str:
-        return f"{self.path}/_log"
-
-    def _log(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        return self.spark.read.schema(_LOG).parquet(self.log_path)
+    def commits_path(self) -> str:
+        return f"{self.path}/_commits"
 
     def current(self) -> tuple[int, str] | None:
-        log = self._log()
-        if log is None:
+        fs, commits = _fs(self.spark, self.commits_path)
+        if not fs.exists(commits):
             return None
-        row = log.agg(F.max(F.struct("version", "path")).alias("m")).first()
-        if row is None or row.m is None:
+        names = [st.getPath().getName() for st in fs.listStatus(commits)]
+        versions = sorted(int(n) for n in names if n.isdigit())
+        if not versions:
             return None
-        return int(row.m.version), row.m.path
+        version = versions[-1]
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{version:020d}"))
+        try:
+            data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return version, data.strip()
 
     def read(self) -> DataFrame:
         cur = self.current()
@@ -132,8 +134,10 @@ class VersionedTable:
         version = 0 if cur is None else cur[0] + 1
         data_path = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         write_parquet(df.select(*self.schema.fieldNames()), data_path, mode="errorifexists")
-        entry = self.spark.createDataFrame([(version, data_path)], "version bigint, path string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        fs, marker = _fs(self.spark, f"{self.commits_path}/{version:020d}")
+        out = fs.create(marker, False)
+        try:
+            out.write(bytearray(data_path.encode("utf-8")))
+        finally:
+            out.close()
         return version
