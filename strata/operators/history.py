@@ -157,10 +157,11 @@ def versions_as_of(history: DataFrame, instant, *, start_col: str = START_AT, en
 def with_previous_version(
     history: DataFrame, keys: Sequence[str], columns: Sequence[str], *, start_col: str = START_AT
 ) -> DataFrame:
-    """Adds ``prev_<c>`` for each column in ``columns`` and ``__is_first``: the
-    values of the key's previous version, by start."""
+    """Adds ``prev_<c>`` for each column in ``columns`` and ``__first``: the
+    values of the key's previous version, by start, and whether there is none.
+    History is already partitioned by key, so this adds no exchange."""
     w = Window.partitionBy(*keys).orderBy(start_col)
-    out = history.withColumn("__is_first", F.lag(F.lit(1)).over(w).isNull())
+    out = history.withColumn("__first", F.lag(F.lit(1)).over(w).isNull())
     for c in columns:
         out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
     return out

@@ -27,6 +27,7 @@ from strata.operators.history import (
     scd2_history,
     valid_rows,
     versions_as_of,
+    with_previous_version,
 )
 from strata.operators.runs import run_stamps
 from strata.schemas import END_AT, START_AT
@@ -176,11 +177,7 @@ def establishments_as_of_of(obs: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataF
 
 
 def _with_prev(history: DataFrame, cols) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy(START_AT)
-    out = history.withColumn("__first", F.lag(F.lit(1)).over(w).isNull())
-    for c in cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-    return out
+    return with_previous_version(history, [KEY], cols)
 
 
 def changes_since_of(obs: DataFrame, since: str = SINCE_DEFAULT) -> DataFrame:

@@ -21,11 +21,17 @@ from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+def _fs(spark: SparkSession, path: str):
+    """(Hadoop file system, path) for ``path``: local, HDFS or object store alike."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -81,12 +87,6 @@ def write_parquet(df: DataFrame, path: str, *, mode: str = "append", partition_b
     writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class VersionedTable:
     """A Parquet table replaced by writing a new version beside the old one.
 
