@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.tables import ensure_checkpoint_dir
+
 LABEL = "__label"
 
 
@@ -59,6 +61,7 @@ def connected_components(
         )
     state = keyed.where(F.col("__linked")).drop("__linked").withColumn(LABEL, F.col(node_col))
 
+    ensure_checkpoint_dir(state.sparkSession)
     state = state.checkpoint()
     for round_no in range(1, max_rounds + 1):
         new = state.withColumn("__old", F.col(LABEL))

@@ -56,6 +56,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Points ``DataFrame.checkpoint()`` at the session's shared folder when the
+    context has none yet (the setting may have been given after start-up)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = shared_root(spark)
+    sc.setCheckpointDir(f"{root}/strata/_checkpoints")
+    return sc.getCheckpointDir()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of job ``label`` under the shared root."""
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
