@@ -30,7 +30,7 @@ from strata.operators.history import (
     with_previous_version,
 )
 from strata.operators.runs import run_stamps
-from strata.schemas import END_AT, START_AT
+from strata.schemas import START_AT
 from strata.sources.tables import read_table
 
 KEY = schemas.ESTABLISHMENT_KEY

@@ -5,14 +5,13 @@ in the batch result; and the shape of the plans."""
 from __future__ import annotations
 
 import datetime as dt
-import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.operators.history import scd2_history
-from strata.operators.incremental import LAST_SEEN, fold_batch
+from strata.operators.incremental import fold_batch
 from strata.plans import observations as obs_jobs
 
 SCHEMA = "key bigint, a string, b string, note string, seq timestamp"

@@ -4,12 +4,11 @@ table copy with nulls, repeated rows and repeated keys."""
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 
 from strata.plans import observations as obs_jobs
-from tests.compare import assert_same_rows, check_query, duck, rows_of_duck, rows_of_spark
+from tests.compare import check_query, duck, rows_of_duck, rows_of_spark
 from strata.plans import reference_sql
 
 EXACT = [
