@@ -34,6 +34,7 @@ _TUPLE = "__tuple"
 _PREV = "__prev"
 _ROWS = "__rows"
 _LEAST = "__least"
+_RANK = "__rank"
 
 
 def tracked_columns(df: DataFrame, keys: Sequence[str], sequence_by: str, exclude: Sequence[str] = ()) -> list[str]:
@@ -139,13 +140,15 @@ def latest_rows(df: DataFrame, keys: Sequence[str], sequence_by: str, tracked: S
     """Current state without building history: per key, its row with the greatest
     sequence value and, among those, the greatest tuple of tracked columns.
 
-    Equal to the tracked values of the open version, in one aggregate (one
-    exchange, map-side partial aggregation) instead of a collapse and a window.
+    Equal to the tracked values of the open version.  Planned as a per-key
+    ``row_number() = 1``: Spark keeps the top row of each key within every map
+    partition before the one exchange (a partial window group limit), so copies
+    and a hot key are cut down before the shuffle.
     """
     keys = list(keys)
-    best = F.max(F.struct(F.col(sequence_by), *[F.col(c) for c in tracked])).alias(_TUPLE)
-    out = valid_rows(df, keys, sequence_by).groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"{_TUPLE}.{c}").alias(c) for c in [sequence_by, *tracked]])
+    order = [F.col(sequence_by).desc()] + [F.col(c).desc_nulls_last() for c in tracked]
+    ranked = valid_rows(df, keys, sequence_by).withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(_RANK) == 1).select(*keys, sequence_by, *tracked)
 
 
 def versions_as_of(history: DataFrame, instant, *, start_col: str = START_AT, end_col: str = END_AT) -> DataFrame:

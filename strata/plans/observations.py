@@ -6,8 +6,8 @@ here takes that DataFrame (``*_of`` functions) and has a companion taking
 
 Three shapes recur:
 
-* current state - per establishment, its latest row (``latest_rows``: one
-  aggregate, one exchange);
+* current state - per establishment, its latest row (``latest_rows``: top row
+  per key, cut down on each mapper before the one exchange);
 * collapsed rows - one row per establishment and snapshot (``collapse_ties``);
 * history - type 2 versions (``scd2_history``).
 """

@@ -121,9 +121,10 @@ def test_history_plan_shape(spark, sf_small):
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
-def test_current_state_is_one_aggregate(spark, sf_small):
+def test_current_state_has_one_exchange(spark, sf_small):
     plan = _plan(obs_jobs.current_state_of(obs_jobs.load_observations(spark, sf_small)))
     assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert "WindowGroupLimit" in plan, plan
 
 
 def test_observation_scan_prunes_columns(spark, sf_small):
