@@ -12,10 +12,11 @@ Rules (one key, one sequence column, every other column tracked unless excluded)
 * A key missing from a snapshot is unchanged, and the result depends only on the
   set of rows, not on their order, batching or exact repeats.
 
-Plan shape.  ``collapse_ties`` is an aggregate on (key, sequence) with map-side
-partial aggregation, so repeated copies of a row (one document fetched many
-times, a record listed by several authorities) are merged before the shuffle and
-a hot key is spread over reducers by its sequence values.  After the collapse a
+Plan shape.  ``collapse_ties`` keeps the top row of each (key, sequence) with
+``row_number() = 1``, which Spark also applies on every mapper before the
+exchange (a partial window group limit), so repeated copies of a row (one
+document fetched many times, a record listed by several authorities) are merged
+before the shuffle and a hot key is spread over reducers by its sequence values.  After the collapse a
 key holds at most one row per distinct sequence value (one per fetch run), which
 bounds the per-key window that detects changes: ``lag``, the change filter and
 ``lead`` share one exchange on the key and one sort.
@@ -61,15 +62,24 @@ def collapse_ties(
 ) -> DataFrame:
     """One row per (keys, sequence): the greatest tuple of tracked columns.
 
-    Struct ordering compares fields left to right with nulls lowest and strings
-    by UTF-8 bytes, which is code point order.  With ``with_stats`` the result
-    also carries ``__rows`` (rows in the group) and ``__least`` (the least
-    tuple), from which ties and conflicting ties can be counted without a second
-    pass.
+    Columns are compared left to right with nulls lowest and strings by UTF-8
+    bytes, which is code point order.  With ``with_stats`` the result is an
+    aggregate that also carries ``__rows`` (rows in the group) and ``__least``
+    (the least tuple), from which ties and conflicting ties are counted without
+    a second pass.
     """
-    aggs = [F.max(F.struct(*tracked)).alias(_TUPLE)]
-    if with_stats:
-        aggs += [F.count(F.lit(1)).alias(_ROWS), F.min(F.struct(*tracked)).alias(_LEAST)]
+    if not with_stats:
+        # Top row per (keys, sequence): Spark keeps it on each mapper before the
+        # exchange (a partial window group limit), so copies never cross it.
+        order = [F.col(c).desc_nulls_last() for c in tracked]
+        w = Window.partitionBy(*keys, sequence_by).orderBy(*order)
+        ranked = df.withColumn(_RANK, F.row_number().over(w))
+        return ranked.where(F.col(_RANK) == 1).select(*keys, sequence_by, *tracked)
+    aggs = [
+        F.max(F.struct(*tracked)).alias(_TUPLE),
+        F.count(F.lit(1)).alias(_ROWS),
+        F.min(F.struct(*tracked)).alias(_LEAST),
+    ]
     out = df.groupBy(*keys, sequence_by).agg(*aggs)
     cols = [*keys, sequence_by] + [F.col(f"{_TUPLE}.{c}").alias(c) for c in tracked]
     if with_stats:
