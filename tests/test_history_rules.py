@@ -115,7 +115,7 @@ def _plan(df):
 
 def test_history_plan_shape(spark, sf_small):
     plan = _plan(obs_jobs.history_of(obs_jobs.load_observations(spark, sf_small)))
-    # One exchange for the tie collapse (map-side partial aggregation), one for
+    # One exchange for the tie collapse (top rows kept on each mapper first), one for
     # the per-key window that lag, the change filter and lead share.
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
