@@ -108,3 +108,22 @@ def test_feed_report_matches_reference(spark, request, which, name):
     folder = request.getfixturevalue(which)
     fn = getattr(lookups, name, None) or getattr(documents, name)
     check_query(fn(spark, folder), folder, name)
+
+
+@pytest.mark.parametrize("name", ["rating_date_anomalies", "changes_since", "time_to_first_rating"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_mid, name):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        check_query(getattr(obs_jobs, name)(spark, sf_mid), sf_mid, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_stamps_parse_as_utc_in_any_session_zone(spark, sf_mid):
+    from strata.plans import lookups
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        check_query(lookups.manifest_entries(spark, sf_mid), sf_mid, "manifest_entries")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
