@@ -2,11 +2,9 @@
 
 Two nodes are linked when they share the value of any one group key (a tuple of
 columns, null or empty meaning "no group").  Links are never materialised as
-pairs: each round takes the least label of every group with an aggregate and
-hands it back to the group's members with an equi-join, so a group of n members
-costs n rows per round, not n squared.  Rounds repeat until no label falls; the
-number of rounds follows the diameter of the component graph.  Lineage is cut
-with ``checkpoint()`` every few rounds, in the session's checkpoint folder.
+pairs: every member of a group is linked to the group's least node, so a group
+of n members costs n links, not n squared, and nodes without a group key take no
+part in any join.
 """
 
 from __future__ import annotations
@@ -17,72 +15,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.tables import ensure_checkpoint_dir
+from strata.operators.links import link_components
 
-LABEL = "__label"
 
+def _group_links(nodes: DataFrame, node_col: str, group: Sequence[str]) -> DataFrame:
+    """(node, least node of its group) for every member of a group of ``group``."""
+    present = reduce(lambda a, b: a & b, [F.coalesce(F.col(c), F.lit("")) != "" for c in group])
+    members = nodes.where(present).select(F.col(node_col).alias("node"), F.struct(*group).alias("g"))
+    least = members.groupBy("g").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return members.join(least, "g").select("node", "least")
 
-def _group_key(cols: Sequence[str]) -> str:
-    return "__g_" + "_".join(cols)
 
-
-def connected_components(
-    nodes: DataFrame,
-    node_col: str,
-    groups: Sequence[Sequence[str]],
-    *,
-    checkpoint_every: int = 3,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def connected_components(nodes: DataFrame, node_col: str, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Columns: ``node_col``, ``component`` (the least node of its component),
     ``component_size``; one row per node that shares a group with another node.
 
     ``nodes`` has one row per node with the group columns; a group column that
     is null or an empty string puts the node in no group for that key.
     """
-    def member(g: Sequence[str]):
-        present = reduce(lambda a, b: a & b, [F.coalesce(F.col(c), F.lit("")) != "" for c in g])
-        return F.when(present, F.struct(*[F.col(c) for c in g])).alias(_group_key(g))
-
-    keyed = nodes.select(node_col, *[member(g) for g in groups])
-    gkeys = [_group_key(g) for g in groups]
-
-    # Only nodes in a group with another member can be linked at all.
-    keyed = keyed.withColumn("__linked", F.lit(False))
-    for gk in gkeys:
-        sizes = keyed.where(F.col(gk).isNotNull()).groupBy(gk).agg(F.count(F.lit(1)).alias("__n"))
-        multi = sizes.where(F.col("__n") >= 2).select(gk, F.lit(True).alias("__multi"))
-        flag = F.coalesce(F.col("__multi"), F.lit(False))
-        keyed = (
-            keyed.join(multi, gk, "left")
-            .withColumn("__linked", F.col("__linked") | flag)
-            .withColumn(gk, F.when(flag, F.col(gk)))
-            .drop("__multi")
-        )
-    state = keyed.where(F.col("__linked")).drop("__linked").withColumn(LABEL, F.col(node_col))
-
-    ensure_checkpoint_dir(state.sparkSession)
-    state = state.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        new = state.withColumn("__old", F.col(LABEL))
-        for gk in gkeys:
-            least = new.where(F.col(gk).isNotNull()).groupBy(gk).agg(F.min(LABEL).alias("__m"))
-            new = new.join(least, gk, "left").withColumn(LABEL, F.least(F.col(LABEL), F.coalesce("__m", F.col(LABEL)))).drop("__m")
-        new = new.withColumn("__moved", F.col(LABEL) < F.col("__old")).drop("__old")
-        # Materialise each round once: checkpointed every few rounds to cut
-        # lineage, cached in between.
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        moved = new.where(F.col("__moved")).limit(1).count() > 0
-        state.unpersist()
-        state = new.drop("__moved")
-        if not moved:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    sizes = state.groupBy(LABEL).agg(F.count(F.lit(1)).alias("component_size"))
-    return (
-        state.join(sizes, LABEL)
-        .where(F.col("component_size") >= 2)
-        .select(node_col, F.col(LABEL).alias("component"), "component_size")
-    )
+    links = reduce(DataFrame.unionByName, [_group_links(nodes, node_col, g) for g in groups])
+    members = link_components(links, "node", "least")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return members.join(sizes, "component").select(F.col("node").alias(node_col), "component", "component_size")
