@@ -158,18 +158,21 @@ def _search(index: DataFrame, probes: DataFrame, dims: int, wanted: int) -> Data
     def spread(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    vectors = index.join(sizes, "bucket").select("bucket", F.pmod("cls", "blocks").alias("block"), spread("crowds").alias("crowd"), "ids", "vec")
-    queries = probes.join(sizes, "bucket").select("bucket", spread("blocks").alias("block"), F.pmod("cls", "crowds").alias("crowd"), F.col("cls").alias("query"), F.col("vec").alias("asked"))
+    vectors = index.join(sizes, "bucket").select("bucket", F.pmod("cls", "blocks").cast("int").alias("block"), spread("crowds").alias("crowd"), "ids", "vec")
+    queries = probes.join(sizes, "bucket").select("bucket", spread("blocks").alias("block"), F.pmod("cls", "crowds").cast("int").alias("crowd"), F.col("cls").alias("query"), F.col("vec").alias("asked"))
     key = ("bucket", "block", "crowd")
     compared = queries.groupBy(*key).cogroup(vectors.groupBy(*key)).applyInArrow(_compare(dims, wanted), f"query long, best {BEST}")
     merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("best"))))
     return compared.groupBy("query").agg(F.slice(merged, 1, wanted).alias("best"))
 
 
-def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, *, k: int = 20) -> DataFrame:
+def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, *, k: int = 20, found: float = 0.96) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where
     ``is_query`` holds: ``query_id``, ``rank`` (from 1), ``id_col`` and ``score``.
 
+    ``found`` is the share of these rows that the search aims to find.  A query whose
+    buckets hold fewer than ``k`` others is compared with all rows.
+
     Equal scores are ranked by id.  Rows with the query's own id are no candidates,
     and repeated rows count once.  Null and zero vectors, those with null or
     non-finite components and rows without an id take no part; a shorter vector
@@ -186,7 +189,7 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column,
         .select(F.monotonically_increasing_id().alias("cls"), "ids", "vec", norm.alias("norm")).checkpoint()
     )
     dims = distinct.agg(F.max(F.size("vec"))).first()[0] or 1
-    tables = fit_tables(distinct, dims, k)
+    tables = fit_tables(distinct, dims, k, found=found)
     asking = rows.where("asks").join(distinct.select("vec", "cls"), "vec").select("id", "cls").checkpoint()
     queries = distinct.join(asking.select("cls").distinct(), "cls", "left_semi").select("cls", "vec")
 
@@ -199,14 +202,15 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column,
         return pa.array(tables.probes(_matrix(vecs, dims)), pa.list_(pa.int64()))
 
     index = distinct.select("cls", "ids", "vec", F.explode(buckets("vec")).alias("bucket"))
-    found = _search(index, queries.select("cls", "vec", F.explode(probes("vec")).alias("bucket")), dims, k + 1).checkpoint()
+    best = _search(index, queries.select("cls", "vec", F.explode(probes("vec")).alias("bucket")), dims, k + 1).checkpoint()
     # Queries whose buckets held too few vectors are compared with a whole table.
-    few = queries.join(found.where(F.size("best") > k).select(F.col("query").alias("cls")), "cls", "left_anti")
+    few = queries.join(best.where(F.size("best") > k).select(F.col("query").alias("cls")), "cls", "left_anti")
     if tables.offsets.shape[1] and not few.isEmpty():
         first = index.where(F.pmod("bucket", F.lit(64)) == 0)
-        every = few.withColumn("t", F.lit(0)).join(first.select("bucket").distinct().withColumn("t", F.lit(0)), "t").drop("t")
-        found = found.where(F.size("best") > k).unionByName(_search(first, every, dims, k + 1))
-    listed = asking.join(found.withColumnRenamed("query", "cls"), "cls")
+        codes = first.select((F.col("bucket") + 0).alias("bucket")).distinct().withColumn("t", F.pmod("bucket", F.lit(64)))
+        every = few.withColumn("t", F.lit(0).cast("long")).join(codes, "t").select("cls", "vec", "bucket")
+        best = best.where(F.size("best") > k).unionByName(_search(first, every, dims, k + 1))
+    listed = asking.join(best.withColumnRenamed("query", "cls"), "cls")
     others = F.slice(F.filter("best", lambda b: b["id"] != F.col("id")), 1, k)
     ranked = listed.select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "b"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.id").alias(id_col), (-F.col("b.minus")).alias("score"))
