@@ -5,9 +5,11 @@ of neighbours that form a token, the one of lowest rank merges first, the leftmo
 of equals.  The next merge comes from a rank queue: a bucket per rank holds the
 positions where that merge was possible, and a bitmap in two levels marks the
 buckets in use, so that finding the lowest takes two find-first-set steps however
-long the piece is.  The parts of a piece form a linked list; a position whose
+much is queued.  The parts of a piece form a linked list; a position whose
 neighbours have merged since stays in its bucket and is skipped when it comes up.
-A piece of n bytes takes about n log n steps, also one of a million bytes.
+
+Pieces don't touch each other, so all new pieces of many texts share one queue, and
+each rank merges in all of them at once.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.pieces import Memory, joined_by_word, packed
+from strata.llm.pieces import Memory, glued, joined_by_word, packed
 
 # Contractions, words, numbers and other marks with the space before them, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -33,61 +34,111 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # pattern keeps such runs together.  \0 marks word starts here, so texts that hold it count too.
 SPACED_OUT = r"[\t-\r\x{85}\p{Z}] ([\t-\r\x{85}\p{Z}]|$)|\x00"
 SHELF = 256
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece.  Every single byte must have a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n = len(piece)
-    # The part that starts at byte i ends at after[i], 0 once it is merged away;
-    # before[i] is where the part to its left starts.
-    after, before = list(range(1, n + 1)), list(range(-1, n))
-    buckets: dict[int, list[int]] = {}  # positions by rank
-    shelves: dict[int, int] = {}  # bit r % SHELF of shelf r // SHELF: bucket r is in use
-    used = 0  # bit s: shelf s is in use
-    fresh = range(n - 1)  # parts with a new neighbour to the right
-    while True:
-        for i in fresh:
-            rank = ranks.get(piece[i : after[after[i]]])
-            if rank is None:
-                continue
-            if rank in buckets:
-                heappush(buckets[rank], i)
-            else:
-                buckets[rank] = [i]
-                shelf = rank // SHELF
-                shelves[shelf] = shelves.get(shelf, 0) | 1 << rank % SHELF
-                used |= 1 << shelf
-        if not used:
-            break
-        shelf = (used & -used).bit_length() - 1
-        marks = shelves[shelf]
-        rank = shelf * SHELF + (marks & -marks).bit_length() - 1
-        bucket = buckets[rank]
-        i = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            shelves[shelf] = marks = marks & (marks - 1)
-            if not marks:
-                used &= used - 1
-        fresh = ()
-        middle = after[i]
-        if not 0 < middle < n or ranks.get(piece[i : after[middle]]) != rank:
-            continue  # stale: merged away, or with another neighbour since
-        end = after[i] = after[middle]
-        after[middle] = 0
-        left = before[i]
-        if end < n:
-            before[end] = i
-            fresh = (left, i) if left >= 0 else (i,)
-        elif left >= 0:
-            fresh = (left,)
-    ids, i = [], 0
-    while i < n:
-        ids.append(ranks[piece[i : after[i]]])
-        i = after[i]
-    return ids
+# Bytes of text whose new pieces share one queue: more of them cost few further steps.
+TOGETHER = 24 << 20
+
+
+def _lowest(marks: int) -> int:
+    """The number of the lowest set bit."""
+    return (marks & -marks).bit_length() - 1
+
+
+class RankMerger:
+    """Merges pieces by a table of ranks.  Every single byte must have one."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.none = max(ranks.values()) + 1  # the rank of pairs that form no token
+        pairs = sorted(
+            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        )
+        self.pairs, self.merged = np.array(pairs or [(-1, self.none)], np.int64).T.copy()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pair) & (right >= 0), self.merged[at], self.none)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of each piece."""
+        ends = np.cumsum([len(p) for p in pieces], dtype=np.int64)
+        n = int(ends[-1]) if len(ends) else 0
+        if not n:
+            return [b""] * len(pieces)
+        # Part i starts at byte i; place n stands for the end of every piece.
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends[ends > 0] - 1] = n
+        before[np.concatenate([[0], ends[:-1]])] = n
+        rank = self._rank(token, token[np.minimum(after, n)])  # of each part with the next
+        rank[n] = self.none
+        buckets: dict[int, list[np.ndarray]] = {}
+        shelves: dict[int, int] = {}  # bit r % SHELF of shelf r // SHELF: bucket r is in use
+        used = 0  # bit s: shelf s is in use
+        uncertain = []
+        fresh = np.flatnonzero(rank < self.none)
+        while True:
+            # Fresh pairs go to their buckets, sorted by rank and then by place.
+            fresh = fresh[np.argsort(rank[fresh], kind="stable")]
+            found, starts = np.unique(rank[fresh], return_index=True)
+            for r, places in zip(found.tolist(), np.split(fresh, starts[1:])):
+                buckets.setdefault(r, []).append(places)
+                shelves[r // SHELF] = shelves.get(r // SHELF, 0) | 1 << r % SHELF
+                used |= 1 << r // SHELF
+            if not used:
+                break
+            shelf, later = _lowest(used), []
+            while shelves[shelf]:
+                now = shelf * SHELF + _lowest(shelves[shelf])
+                shelves[shelf] &= shelves[shelf] - 1
+                queued = buckets.pop(now)
+                i = queued[0] if len(queued) == 1 else np.unique(np.concatenate(queued))
+                i = i[rank[i] == now]  # the others are stale
+                j = after[i]
+                if len(i) > 1 and (i[1:] == j[:-1]).any():
+                    # In a run of equal parts every other pair merges, from the left.
+                    run = np.flatnonzero(np.append(True, i[1:] != j[:-1]))
+                    i = i[(np.arange(len(i)) - np.repeat(run, np.diff(np.append(run, len(i))))) % 2 == 0]
+                    j = after[i]
+                end = after[j]
+                token[i], token[j], rank[j] = now, -1, self.none
+                after[i], before[end] = end, i
+                left = before[i]
+                near = np.concatenate([i, left[left < n]])
+                rank[near] = new = self._rank(token[near], token[after[near]])
+                near, new = near[new < self.none], new[new < self.none]
+                if len(new) and new.min() < (shelf + 1) * SHELF:
+                    uncertain.append(near[new < now])
+                    for place, r in zip(near.tolist(), new.tolist()):
+                        if now < r < (shelf + 1) * SHELF:
+                            buckets.setdefault(r, []).append(np.array([place]))
+                            shelves[shelf] |= 1 << r % SHELF
+                later.append(near)
+            used &= used - 1
+            fresh = np.concatenate([np.empty(0, np.int64), *later])
+            fresh = np.sort(fresh[(rank[fresh] < self.none) & (rank[fresh] >= (shelf + 1) * SHELF)])
+            fresh = fresh[np.flatnonzero(np.diff(fresh, prepend=-1))]
+        alive = token[:n] >= 0
+        ids, stops = token[:n][alive].astype("<u4").tobytes(), (4 * np.cumsum(alive)[ends - 1]).tolist()
+        packed_ids = [ids[a:b] for a, b in zip([0, *stops[:-1]], stops)]
+        for at in np.unique(np.searchsorted(ends, np.concatenate(uncertain), side="right")).tolist() if uncertain else ():
+            packed_ids[at] = packed(self._one_by_one(pieces[at]))
+        return packed_ids
+
+    def _one_by_one(self, piece: bytes) -> list[int]:
+        """For pieces where a merge made a pair of lower rank than its own, which
+        must go before further merges of that rank."""
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        while len(parts) > 1:
+            rank, i = min((self.ranks.get(a + b, self.none), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == self.none:
+                break
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return [self.ranks[p] for p in parts]
 
 
 class BytePairEncoder:
@@ -100,23 +151,34 @@ class BytePairEncoder:
 
     def __init__(self, rank_file: str, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
-        self.pieces = Memory(lambda pieces: [packed(merge(p.encode(), self.ranks)) for p in pieces])
+        self.merger = RankMerger(self.ranks)
+        self.pieces = Memory(self._encode_pieces)
         self.words = Memory(self._encode_words)
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        raw = [p.encode() for p in pieces]
+        merged = iter(self.merger.merge([p for p in raw if p not in self.ranks]))
+        return [packed([self.ranks[p]]) if p in self.ranks else next(merged) for p in raw]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        split = [self.split(w) for w in words]
+        # A space and letters are one piece: no need to look.
+        split = [[w] if w[1:].isalpha() and w[0] == " " else self.split(w) for w in words]
         new = list({p for pieces in split for p in pieces})
         ids = dict(zip(new, self.pieces.of(new)))
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
+        return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Packed ids of each text."""
         whole = pc.match_substring_regex(texts, SPACED_OUT)
         words = pc.replace_substring(pc.if_else(whole, "", texts), " ", "\0 ")
-        for text, alone, ids in zip(texts, whole.to_pylist(), joined_by_word(words, self.words.of, "\0")):
-            yield self._encode_words([text.as_py()])[0] if alone else ids
+        ids = joined_by_word(words, self.words.of, "\0")
+        if not pc.any(whole).as_py():
+            return ids
+        alone = iter(self._encode_words(texts.filter(whole).to_pylist()))
+        return pa.array([next(alone) if w else i for w, i in zip(whole.to_pylist(), ids.to_pylist())], pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -136,10 +198,11 @@ def encode(docs: DataFrame, text_col: str, ranks: str, name: str = "token_ids",
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value, pattern)
-        parts = slices(pa.record_batch({"text": pc.fill_null(texts, "")}), "text")
-        ids = [i for part in parts for i in encoder.encode(part.column("text"))]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
+        parts = slices(pa.record_batch({"text": pc.fill_null(texts, "")}), "text", TOGETHER)
+        ids = pa.concat_arrays([pa.array([], pa.binary()), *(encoder.encode(part.column("text")) for part in parts)])
+        ends = np.cumsum(np.append(0, pc.binary_length(ids).to_numpy() // 4), dtype=np.int32)
+        data = ids.buffers()[2]
+        return pa.ListArray.from_arrays(ends, np.frombuffer(data or b"", "<i4", ends[-1]))
 
     return docs.withColumn(name, ids_of(text_col))
 
@@ -151,7 +214,7 @@ def decode(docs: DataFrame, ids_col: str, ranks: str, name: str = "decoded", pat
 
     @F.arrow_udf("binary")
     def bytes_of(ids: pa.Array) -> pa.Array:
-        token = _encoder(shared.value, pattern).tokens
-        return pa.array((b"".join(map(token.__getitem__, i.values.tolist())) if i.is_valid else b"" for i in ids), pa.binary())
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        return glued(_encoder(shared.value, pattern).tokens.take(ids.flatten()), np.append(0, np.cumsum(lengths)))
 
     return docs.withColumn(name, bytes_of(ids_col))

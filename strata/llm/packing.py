@@ -6,8 +6,9 @@ A lower bound from dual-feasible functions tells how many sequences a lot needs
 at least; sequences above the bound are a gap.  A lot with a gap gives up its
 emptiest sequences, and the documents in them are dealt into new lots, with those
 of other lots, and packed again.  Each round works on far fewer pieces than the
-one before and ends with a single lot, so the whole table wastes about as little
-as one lot does.
+one before, and the last is a single lot.  Documents are mostly short, and then no
+more than the last sequence has room left; lots of few pieces, most of them over half
+the capacity, can end a few per cent above the bound.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ class WordTokenizer:
         whole = iter(self.tokenizer.encode_batch_fast([w for w, pieces in zip(words, cut) if pieces is None], add_special_tokens=False))
         return [packed(next(whole).ids) if pieces is None else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Packed ids of each text."""
         return joined_by_word(pc.replace_substring(texts, "\n", " "), self.words.of)
 
@@ -105,7 +106,7 @@ def tokenised_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: st
             for part in slices(batch, "text"):
                 rows = []
                 texts = pc.fill_null(part.column("text"), "")
-                for doc, ids in zip(part.column("doc").to_pylist(), tokenizer.encode(texts)):
+                for doc, ids in zip(part.column("doc").to_pylist(), tokenizer.encode(texts).to_pylist()):
                     ids += end
                     rows += [(doc, n, at // 4, len(ids[at : at + width]) // 4, ids[at : at + width]) for n, at in enumerate(range(0, len(ids), width))]
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)

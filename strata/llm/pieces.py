@@ -8,7 +8,7 @@ are looked up or encoded, and each text's ids are joined from the numbers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,20 @@ def packed(ids: Iterable[int]) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
-def joined_by_word(texts: pa.Array, ids_of: Callable[[list[str]], list[bytes]], separator: str = " ") -> Iterator[bytes]:
+def glued(parts: pa.BinaryArray, ends: np.ndarray) -> pa.BinaryArray:
+    """Neighbours joined: value i holds the parts from ``ends[i]`` up to ``ends[i + 1]``."""
+    if not len(parts):
+        return pa.array([b""] * (len(ends) - 1), pa.binary())
+    _, offsets, data = parts.buffers()
+    cuts = np.frombuffer(offsets, np.int32, len(parts) + 1)[ends]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(cuts), data or pa.py_buffer(b"")])
+
+
+def joined_by_word(texts: pa.Array, ids_of: Callable[[list[str]], list[bytes]], separator: str = " ") -> pa.BinaryArray:
     """For each text, what ``ids_of`` gives for its words between separators,
     joined.  ``ids_of`` sees each distinct word once; two separators in a row have
     an empty word between them."""
     words = pc.split_pattern(texts, separator)
     numbered = words.values.dictionary_encode()
-    ids = ids_of(numbered.dictionary.to_pylist())
-    numbers, ends = numbered.indices.to_numpy(), words.offsets.to_numpy()
-    for start, end in zip(ends[:-1], ends[1:]):
-        yield b"".join(map(ids.__getitem__, numbers[start:end].tolist()))
+    ids = pa.array(ids_of(numbered.dictionary.to_pylist()), pa.binary())
+    return glued(ids.take(numbered.indices), words.offsets.to_numpy())
