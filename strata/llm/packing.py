@@ -194,8 +194,8 @@ def pack(pieces: DataFrame, length_col: str = "length", *, capacity: int = CAPAC
     placed = []
     while True:
         lots, turn = max(1, -(-waiting.count() // lot)), len(placed)
-        # Repeated rows share a hash and so a lot.
-        dealt = waiting.withColumn("__lot", F.pmod(F.xxhash64(F.lit(turn), *names), F.lit(lots)))
+        # Rows keep their number however often a checkpoint is read.
+        dealt = waiting.withColumn("__lot", F.pmod(F.xxhash64(F.lit(turn), F.monotonically_increasing_id()), F.lit(lots)))
         filled = dealt.groupBy("__lot").applyInArrow(_filler(length_col, capacity, turn, lots == 1), waiting.schema).checkpoint()
         placed.append(filled.where("not __open").drop("__open"))
         if lots == 1:
