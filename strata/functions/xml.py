@@ -26,6 +26,11 @@ CORRUPT = "_corrupt_record"
 RECORD = "__record"
 DOCUMENT_PATH = ("EstablishmentCollection", "EstablishmentDetail")
 
+# A document that ends with its root element: after the first closing tag of the root
+# (or a root without content) come only white space, comments and instructions.  The
+# parser itself stops at that tag and would take whatever follows for granted.
+WHOLE = r"(?s)^[^<]*+(?:<[?!][^>]*+>[^<]*+)*+<([\w:.-]+)(?:[^>]*/>|(?>.*?</\1\s*>))(?:\s++|<!--.*?-->|<\?.*?\?>)*+$"
+
 # A calendar date written as yyyy-MM-dd.
 DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -50,9 +55,14 @@ def as_text(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def parsed_xml(raw: Column, schema: T.StructType) -> Column:
+    """The parsed document, null when something follows its root element."""
+    return F.from_xml(F.when(raw.rlike(WHOLE), raw), schema, {"mode": "PERMISSIVE"})
+
+
 def records(raw: Column, record: T.StructType, path: Sequence[str] = DOCUMENT_PATH, corrupt: bool = False) -> Column:
     """The record array of each document (null when the parse fails)."""
-    out = F.from_xml(raw, document_schema(record, path, corrupt), {"mode": "PERMISSIVE"})
+    out = parsed_xml(raw, document_schema(record, path, corrupt))
     for name in path:
         out = out.getField(name)
     return out
@@ -149,7 +159,7 @@ def document_status(
     or ``ok``.  records: rows a typed shred gives, ``elements`` when ``ok``.
     """
     probe = T.StructType([T.StructField(key, T.StringType()), T.StructField(date, T.StringType())])
-    parsed = F.from_xml(raw, document_schema(probe, path, corrupt=True), {"mode": "PERMISSIVE"})
+    parsed = parsed_xml(raw, document_schema(probe, path, corrupt=True))
     recs = parsed
     for name in path:
         recs = recs.getField(name)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+
 from strata.operators.broadcast import bounded
+from strata.plans import observations
 
 
 def _join_plan(spark, small):
@@ -19,3 +22,19 @@ def test_small_side_is_broadcast_below_the_bound(spark):
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan, plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_later_calls_see_files_added_in_between(spark, sf_small, tmp_path):
+    path = str(tmp_path / "establishment_observations.parquet")
+    rows = spark.read.parquet(f"{sf_small}/establishment_observations.parquet")
+    stamps = [r[0] for r in rows.select("ingest_timestamp").distinct().orderBy("ingest_timestamp").collect()]
+    (early := tmp_path / "parts").mkdir()
+    for name, part in (("a", rows.where(rows.ingest_timestamp < stamps[-1])), ("b", rows.where(rows.ingest_timestamp == stamps[-1]))):
+        part.coalesce(1).write.parquet(str(early / name))
+    shutil.copytree(early / "a", path)
+    before = observations.snapshot_diff(spark, str(tmp_path)).count()
+    for file in (early / "b").glob("part-*.parquet"):  # as another process would add it
+        shutil.copy(file, path)
+    assert observations.snapshot_diff(spark, str(tmp_path)).count() == before + 1
+    assert observations.establishment_lifespans(spark, str(tmp_path)).count() == observations.establishment_lifespans(spark, sf_small).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

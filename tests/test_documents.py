@@ -7,7 +7,9 @@ import os
 import duckdb
 import pytest
 
+from strata.functions import xml
 from strata.plans import documents
+from strata.schemas import ESTABLISHMENT
 from tests import xml_reference
 from tests.compare import _norm, assert_same_rows, rows_of_spark
 
@@ -64,3 +66,15 @@ def test_shred_plan_parses_each_document_once(spark, odd_dir):
     plan = documents.shred_establishment_files_of(files)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_xml") == 1, plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_only_white_space_and_comments_may_follow_the_root(spark):
+    # Made-up documents; all but the first two of each kind are broken on purpose.
+    one = "<EstablishmentFeed><EstablishmentCollection><EstablishmentDetail><FHRSID>7</FHRSID></EstablishmentDetail></EstablishmentCollection></EstablishmentFeed>"
+    texts = {"ok": one, "comment": f"﻿<?xml version='1.0'?>\n{one}\n<!-- end > --> \n", "text": one + " more", "second": one + one, "cut": one[:-5]}
+    docs = spark.createDataFrame(list(texts.items()), "ingest_timestamp string, raw string")
+    whole = {"ok", "comment"}
+    assert {r.ingest_timestamp for r in xml.shred_xml(docs, ESTABLISHMENT).collect()} == whole
+    assert {r.ingest_timestamp for r in xml.shred_xml_lenient(docs, ESTABLISHMENT).collect()} == whole
+    status = {r.ingest_timestamp: r.s.status for r in docs.select("ingest_timestamp", xml.document_status(docs.raw).alias("s")).collect()}
+    assert status == {k: "ok" if k in whole else "malformed" for k in texts}
