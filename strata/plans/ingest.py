@@ -14,6 +14,7 @@ feed and as the manifest of documents, so the two cannot disagree.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from strata import feeds, schemas
 from strata.functions import json as js
 from strata.plans.lookups import manifest_entries_of
-from strata.sources.http import RetryPolicy, fetch_documents, read_endpoint
+from strata.sources.http import DOCUMENT_POLICY, WEB, RetryPolicy, fetch_documents, read_endpoint
 from strata.sources.tables import write_parquet
 
 TS = schemas.INGEST_TS
@@ -38,25 +39,31 @@ def ingest_all(
     api_root: str = feeds.API_ROOT,
     at: dt.datetime | None = None,
     policy: RetryPolicy = RetryPolicy(),
+    document_policy: RetryPolicy = DOCUMENT_POLICY,
     tasks: int | None = None,
+    schemes: Sequence[str] = WEB,
 ) -> DataFrame:
-    """Runs one fetch and returns (table, rows) appended per raw table."""
+    """Runs one fetch and returns (table, rows) appended per raw table.
+
+    Endpoints are read under ``policy`` and documents under ``document_policy``;
+    ``tasks`` and ``schemes`` are those of ``fetch_documents``.
+    """
     run_at = F.lit(at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     stamp = run_at.alias(TS)
 
-    authorities = read_endpoint(spark, feeds.AUTHORITIES, f"{api_root}/{feeds.AUTHORITIES.path}")
+    authorities = read_endpoint(spark, feeds.AUTHORITIES, f"{api_root}/{feeds.AUTHORITIES.path}", policy)
     write_parquet(authorities.select("raw", stamp), raw_path(root, "authority_responses"))
     this_run = spark.read.schema(schemas.RAW_JSON).parquet(raw_path(root, "authority_responses"))
     this_run = this_run.where(F.col(TS) == run_at)
 
     lookups = None
     for feed in feeds.LOOKUP_FEEDS:
-        one = read_endpoint(spark, feed, f"{api_root}/{feed.path}").select(F.lit(feed.name).alias("endpoint"), "raw", stamp)
+        one = read_endpoint(spark, feed, f"{api_root}/{feed.path}", policy).select(F.lit(feed.name).alias("endpoint"), "raw", stamp)
         lookups = one if lookups is None else lookups.unionByName(one)
     write_parquet(lookups, raw_path(root, "lookup_responses"))
 
     worklist = manifest_entries_of(this_run, parse_published=False)
-    docs = fetch_documents(worklist, policy, tasks)
+    docs = fetch_documents(worklist, document_policy, tasks, schemes=schemes)
     files = docs.select(
         stamp,
         "authority_id",

@@ -1,8 +1,9 @@
 """Fetching the feeds: endpoint sources, the document fetch and the retry policy.
 
 * ``FeedDataSource`` - a Python data source reading one API endpoint as a
-  one-row DataFrame holding the whole unparsed body.  ``register_sources``
-  registers one per feed under ``fhrs_<entity>``.
+  one-row DataFrame holding the whole unparsed body, and
+  ``EstablishmentsSource``, one row per document that the authority list names.
+  ``register_sources`` registers one source per feed under ``fhrs_<entity>``.
 * ``fetch_documents`` - downloads the documents of a work list (one row per
   listed file) in parallel: the work list is spread over tasks and each task
   fetches its rows with one connection policy, inside ``mapInArrow``.  The
@@ -11,17 +12,20 @@
   failures up to ``total`` times with exponential backoff, on every scheme; any
   other HTTP error fails the task, and so the scan.
 
-URLs may use ``http``, ``https`` or ``file``.  Bodies are decoded with the
-charset the response declares, else UTF-8.
+Listed documents are fetched over ``http`` and ``https`` only, unless the caller
+allows other schemes: a manifest must not make a worker copy its local files.
+Bodies are decoded with the charset the response declares, else UTF-8.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +38,7 @@ from strata import feeds, schemas
 # Headers the ratings API expects on endpoint calls (not on document downloads).
 API_HEADERS = {"Accept": "application/json", "x-api-version": "2"}
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+WEB = ("http", "https")
 
 
 class FetchError(RuntimeError):
@@ -78,6 +83,17 @@ class RetryPolicy:
         return 0.0 if retry <= 1 else self.backoff_factor * (2 ** (retry - 1))
 
 
+# Documents are far larger than endpoint responses.
+DOCUMENT_POLICY = RetryPolicy(timeout=120.0)
+
+
+def fetch_listed(url: str, policy: RetryPolicy, schemes: Sequence[str] = WEB) -> tuple[str, int]:
+    """``fetch`` for a URL taken from a manifest: only ``schemes`` are followed."""
+    if urlsplit(url).scheme not in schemes:
+        raise FetchError(url, None, f"only {', '.join(schemes)} URLs are fetched")
+    return fetch(url, policy)
+
+
 def fetch(url: str, policy: RetryPolicy, headers: dict | None = None) -> tuple[str, int]:
     """(body text, attempts) of ``url`` under ``policy``."""
     headers = headers or {}
@@ -103,19 +119,11 @@ def fetch(url: str, policy: RetryPolicy, headers: dict | None = None) -> tuple[s
 # --------------------------------------------------------------------------
 
 
-class _SinglePartition(InputPartition):
-    def __init__(self):
-        super().__init__(0)
-
-
 class _EndpointReader(DataSourceReader):
     def __init__(self, url: str, policy: RetryPolicy):
         self.url = url
         self.policy = policy
 
-    def partitions(self):
-        return [_SinglePartition()]
-
     def read(self, partition):
         body, _ = fetch(self.url, self.policy, API_HEADERS)
         yield (body,)
@@ -137,14 +145,46 @@ class FeedDataSource(DataSource):
     def schema(self):
         return schemas.ENDPOINT_SOURCE
 
-    def reader(self, schema):
-        opts = self.options
-        policy = RetryPolicy(
-            total=int(opts.get("retries", 5)),
-            backoff_factor=float(opts.get("backoff", 2.0)),
-            timeout=float(opts.get("timeout", 30.0)),
+    def policy(self, default: RetryPolicy = RetryPolicy()) -> RetryPolicy:
+        return RetryPolicy(
+            total=int(self.options.get("retries", default.total)),
+            backoff_factor=float(self.options.get("backoff", default.backoff_factor)),
+            timeout=float(self.options.get("timeout", default.timeout)),
         )
-        return _EndpointReader(opts.get("url", self.feed.url), policy)
+
+    def reader(self, schema):
+        return _EndpointReader(self.options.get("url", self.feed.url), self.policy())
+
+
+class _DocumentsReader(DataSourceReader):
+    def __init__(self, url: str, endpoint_policy: RetryPolicy, policy: RetryPolicy, schemes: Sequence[str]):
+        self.url, self.endpoint_policy, self.policy, self.schemes = url, endpoint_policy, policy, schemes
+
+    def partitions(self):
+        # One small record per authority, and one task per document.
+        listed = json.loads(fetch(self.url, self.endpoint_policy, API_HEADERS)[0])["authorities"]
+        rows = [(a.get("LocalAuthorityId"), a.get("Name", ""), a.get("FileName"), a.get("LastPublishedDate")) for a in listed]
+        return [InputPartition(row) for row in rows if row[2]]
+
+    def read(self, partition):
+        yield (*partition.value, fetch_listed(partition.value[2], self.policy, self.schemes)[0])
+
+
+class EstablishmentsSource(FeedDataSource):
+    """The documents that the authority list names: manifest fields and ``raw``.
+
+    Options: those of the endpoint sources, where ``url`` is the authority list's, and
+    ``schemes``, the URL schemes that listed documents may use (``http,https``).
+    """
+
+    feed = feeds.ESTABLISHMENTS
+
+    def schema(self):
+        return schemas.DOCUMENT_SOURCE
+
+    def reader(self, schema):
+        schemes = tuple(self.options.get("schemes", ",".join(WEB)).split(","))
+        return _DocumentsReader(self.options.get("url", self.feed.url), self.policy(), self.policy(DOCUMENT_POLICY), schemes)
 
 
 def source_class(feed: feeds.Feed) -> type[FeedDataSource]:
@@ -153,19 +193,21 @@ def source_class(feed: feeds.Feed) -> type[FeedDataSource]:
 
 
 SOURCES = {feed.name: source_class(feed) for feed in feeds.ALL_FEEDS if feed.format == "json"}
+SOURCES[feeds.ESTABLISHMENTS.name] = EstablishmentsSource
 
 
 def register_sources(spark: SparkSession) -> list[str]:
-    """Registers every JSON feed's endpoint source; returns their format names."""
+    """Registers every feed's source; returns their format names."""
     for cls in SOURCES.values():
         spark.dataSource.register(cls)
     return [cls.name() for cls in SOURCES.values()]
 
 
-def read_endpoint(spark: SparkSession, feed: feeds.Feed, url: str | None = None) -> DataFrame:
-    """The endpoint's whole response body as one row (``raw``)."""
+def read_endpoint(spark: SparkSession, feed: feeds.Feed, url: str | None = None, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """The endpoint's whole response body as one row (``raw``), with the retries,
+    backoff and timeout of ``policy``."""
     register_sources(spark)
-    reader = spark.read.format(feed.source_name)
+    reader = spark.read.format(feed.source_name).options(retries=policy.total, backoff=policy.backoff_factor, timeout=policy.timeout)
     if url:
         reader = reader.option("url", url)
     return reader.load()
@@ -187,13 +229,13 @@ _ARROW_FETCHED = pa.schema(
 )
 
 
-def _fetch_batches(policy: RetryPolicy, with_attempts: bool):
+def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[str]):
     schema = _ARROW_FETCHED.append(pa.field("attempts", pa.int32())) if with_attempts else _ARROW_FETCHED
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                body, attempts = fetch(row["file_url"], policy)
+                body, attempts = fetch_listed(row["file_url"], policy, schemes)
                 row["raw"] = body
                 if with_attempts:
                     row["attempts"] = attempts
@@ -204,13 +246,18 @@ def _fetch_batches(policy: RetryPolicy, with_attempts: bool):
 
 
 def fetch_documents(
-    worklist: DataFrame, policy: RetryPolicy = RetryPolicy(), tasks: int | None = None, with_attempts: bool = False
+    worklist: DataFrame,
+    policy: RetryPolicy = DOCUMENT_POLICY,
+    tasks: int | None = None,
+    with_attempts: bool = False,
+    schemes: Sequence[str] = WEB,
 ) -> DataFrame:
     """Downloads every listed document: one output row per work-list row.
 
     ``worklist`` has ``authority_id``, ``authority_name``, ``file_url`` and
     ``last_published`` (as text); ``tasks`` sets the number of parallel
-    downloads, and so the load on the publisher.  With ``with_attempts`` the
+    downloads, and so the load on the publisher (default: one per core of the
+    cluster).  A URL of a scheme other than ``schemes`` fails the job.  With ``with_attempts`` the
     rows also carry how many attempts each download took.
     """
     work = worklist.select(
@@ -219,7 +266,6 @@ def fetch_documents(
         F.col("file_url").cast("string"),
         F.col("last_published").cast("string"),
     )
-    if tasks:
-        work = work.repartition(tasks)
+    work = work.repartition(tasks or worklist.sparkSession.sparkContext.defaultParallelism)
     out = T.StructType(FETCHED.fields + [T.StructField("attempts", T.IntegerType())]) if with_attempts else FETCHED
-    return work.mapInArrow(_fetch_batches(policy, with_attempts), out)
+    return work.mapInArrow(_fetch_batches(policy, with_attempts, schemes), out)

@@ -79,14 +79,14 @@ def test_document_fetch_carries_manifest_fields(spark, tmp_path):
         [(i, f"A{i}", f"file://{tmp_path}/d{i}.xml", "2025-01-01T00:00:00.000") for i in range(3)],
         "authority_id bigint, authority_name string, file_url string, last_published string",
     )
-    got = sorted(tuple(r) for r in http.fetch_documents(work, tasks=2).collect())
+    got = sorted(tuple(r) for r in http.fetch_documents(work, tasks=2, schemes=["file"]).collect())
     assert got == [(i, f"A{i}", f"file://{tmp_path}/d{i}.xml", "2025-01-01T00:00:00.000", f"<R>{i}</R>") for i in range(3)]
 
 
 def test_missing_document_fails_the_scan(spark, tmp_path):
     work = spark.createDataFrame([(1, "A", f"file://{tmp_path}/none.xml", None)], "authority_id bigint, authority_name string, file_url string, last_published string")
     with pytest.raises(Exception):
-        http.fetch_documents(work, http.RetryPolicy(backoff_factor=0, total=0)).collect()
+        http.fetch_documents(work, http.RetryPolicy(backoff_factor=0, total=0), schemes=["file"]).collect()
 
 
 def test_manifest_rules(spark):
@@ -118,3 +118,22 @@ def test_manifest_rules(spark):
         (3, None, "u3", None),
         (None, "Seven", "u7", None),
     ]
+
+
+def test_listed_local_files_are_refused(spark, tmp_path):
+    (tmp_path / "d.xml").write_text("<R/>")
+    work = spark.createDataFrame([(1, "A", f"file://{tmp_path}/d.xml", None)], "authority_id bigint, authority_name string, file_url string, last_published string")
+    assert http.fetch_documents(work).rdd.getNumPartitions() > 1
+    with pytest.raises(Exception, match="only http, https URLs"):
+        http.fetch_documents(work).collect()
+
+
+def test_documents_of_the_authority_list_as_a_source(spark, tmp_path):
+    for i in range(2):
+        (tmp_path / f"d{i}.xml").write_text(f"<R>{i}</R>")
+    # Invented authorities; the last lists no document.
+    listed = [{"LocalAuthorityId": i, "FileName": f"file://{tmp_path}/d{i}.xml"} for i in range(2)] + [{"LocalAuthorityId": 9, "FileName": ""}]
+    (tmp_path / "Authorities").write_text(json.dumps({"authorities": listed}))
+    assert "fhrs_establishments" in http.register_sources(spark)
+    docs = spark.read.format("fhrs_establishments").options(url=f"file://{tmp_path}/Authorities", schemes="file").load()
+    assert sorted((r.authority_id, r.authority_name, r.raw) for r in docs.collect()) == [(0, "", "<R>0</R>"), (1, "", "<R>1</R>")]
