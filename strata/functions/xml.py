@@ -160,6 +160,11 @@ def document_status(
     """
     probe = T.StructType([T.StructField(key, T.StringType()), T.StructField(date, T.StringType())])
     parsed = parsed_xml(raw, document_schema(probe, path, corrupt=True))
+    # Bound to a name, so that the document is parsed once for all that is asked of it.
+    return F.get(F.transform(F.array(parsed), lambda p: _status(p, key, date, path)), F.lit(0))
+
+
+def _status(parsed: Column, key: str, date: str, path: Sequence[str]) -> Column:
     recs = parsed
     for name in path:
         recs = recs.getField(name)

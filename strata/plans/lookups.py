@@ -173,11 +173,13 @@ def authority_reconciliation_of(responses: DataFrame, files: DataFrame) -> DataF
         F.max("EstablishmentCount").cast("bigint").alias("declared")
     )
     stamp = latest.agg(F.max(TS).alias(TS))
-    docs = files.join(F.broadcast(stamp), TS).distinct()
-    docs = docs.select(
-        F.explode(_url_candidates(F.col("file_url"))).alias("FileName"),
-        xml.document_status(F.col("raw")).alias("__s"),
-    ).select("FileName", F.col("__s.records").alias("__records"))
+    # Repeated rows count once.  They are told by the body's digest, worked out with its
+    # records where the document lies: no body is shuffled.
+    told = [c for c in files.columns if c != "raw"]
+    docs = files.join(F.broadcast(stamp), TS).select(
+        *told, F.sha2(F.col("raw"), 256).alias("__digest"), xml.document_status(F.col("raw"))["records"].alias("__records")
+    )
+    docs = docs.distinct().select(F.explode(_url_candidates(F.col("file_url"))).alias("FileName"), "__records")
     per_file = docs.groupBy("FileName").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("__records").cast("bigint").alias("records")
     )
@@ -408,12 +410,14 @@ def unmatched_authority_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_value_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the quarantined rows to a quarantine table and reads them back; the
-    valid rows are what downstream jobs receive."""
+    """Writes the valid rows to a table for downstream jobs and the others to a
+    quarantine table, which it reads back."""
     valid, quarantined = rating_value_validation_of(
         obs_jobs.load_observations(spark, folder), load_lookup_responses(spark, folder)
     )
-    path = f"{run_folder(spark, 'rating_value_validation')}/quarantine_establishments"
+    root = run_folder(spark, "rating_value_validation")
+    write_parquet(valid, f"{root}/valid_establishments")
+    path = f"{root}/quarantine_establishments"
     write_parquet(quarantined, path)
     return spark.read.parquet(path)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import duckdb
 import pytest
 
 from strata.functions import xml
-from strata.plans import documents
+from strata.plans import documents, lookups
 from strata.schemas import ESTABLISHMENT
 from tests import xml_reference
 from tests.compare import _norm, assert_same_rows, rows_of_spark
@@ -78,3 +79,23 @@ def test_only_white_space_and_comments_may_follow_the_root(spark):
     assert {r.ingest_timestamp for r in xml.shred_xml_lenient(docs, ESTABLISHMENT).collect()} == whole
     status = {r.ingest_timestamp: r.s.status for r in docs.select("ingest_timestamp", xml.document_status(docs.raw).alias("s")).collect()}
     assert status == {k: "ok" if k in whole else "malformed" for k in texts}
+
+
+def test_parse_report_parses_each_document_once(spark, odd_dir):
+    report = documents.document_parse_report(spark, odd_dir)
+    assert report._jdf.queryExecution().executedPlan().toString().count("from_xml") == 1
+
+
+def test_reconciliation_counts_the_records_of_listed_documents(spark, odd_dir):
+    """Against a plain-Python reading, for authorities with one listed file each."""
+    files = documents.load_files(spark, odd_dir)
+    newest = max(ts for _, ts, *_ in _raw_rows(odd_dir))
+    rows = {r for r in _raw_rows(odd_dir) if r[1] == newest}
+    # An invented authority list that names each fetched document.
+    urls = sorted({url for *_, url in rows if url and "?" not in url})
+    listed = [{"LocalAuthorityId": i, "FileName": url, "EstablishmentCount": 5} for i, url in enumerate(urls)]
+    responses = spark.createDataFrame([(json.dumps({"authorities": listed}), newest)], "raw string, ingest_timestamp timestamp")
+    found = {r.authority_id: (r.documents, r.records) for r in lookups.authority_reconciliation_of(responses, files).collect()}
+    for i, url in enumerate(urls):
+        own = [raw for raw, _, _, u in rows if u == url or u and u.startswith(url + "?")]
+        assert found[i] == (len(own), sum(xml_reference.status(raw)[2] for raw in own))
