@@ -14,12 +14,15 @@ folder that no commit names, and the previous version stays current.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+
 def _fs(spark: SparkSession, path: str):
     """(Hadoop file system, path) for ``path``: local, HDFS or object store alike."""
     jvm = spark.sparkContext._jvm
@@ -72,6 +75,30 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The rows of several Parquet folders.  Each is read by itself: only then does
+    Spark heed a streaming sink's commit log and pass over files that no batch
+    committed."""
+    return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(path) for path in paths])
+
+
+def _drop(spark: SparkSession, database: str, table: str) -> None:
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
+        kind = "VIEW" if spark.catalog.getTable(f"`{database}`.`{table}`").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} `{database}`.`{table}`")
+
+
+def register_view(spark: SparkSession, database: str, table: str, paths: Sequence[str], columns: Sequence[str], layer: str, comment: str) -> str:
+    """Registers ``columns`` of several Parquet folders together as view
+    ``database.table``, tagged like a table."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    _drop(spark, database, table)
+    listed = ", ".join(f"`{c}`" for c in columns)
+    rows = " UNION ALL ".join(f"SELECT {listed} FROM parquet.`{path}`" for path in paths)
+    spark.sql(f"CREATE VIEW `{database}`.`{table}` COMMENT '{comment}' TBLPROPERTIES ('quality' = '{layer}') AS {rows}")
+    return f"{database}.{table}"
+
+
 def register_table(spark: SparkSession, database: str, table: str, path: str, layer: str, comment: str | None = None) -> str:
     """Registers the Parquet folder ``path`` as ``database.table`` in the session
     catalog, tagged with table property ``quality=<layer>``.
@@ -82,7 +109,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, la
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     quoted = path.replace("'", "\\'")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _drop(spark, database, table)
     spark.sql(
         f"CREATE TABLE {name} USING parquet LOCATION '{quoted}' TBLPROPERTIES ('quality' = '{layer}')"
         + (f" COMMENT '{comment}'" if comment else "")
@@ -103,7 +130,8 @@ class VersionedTable:
 
     ``write`` stores the rows in ``<path>/v<version>-<id>`` and then commits by
     creating ``<path>/_commits/<version>``, a small file naming that folder;
-    creating it fails if another writer committed the same version first.
+    creating it fails if another writer committed the same version first, and a
+    file left empty by a writer that stopped half-way is no commit.
     ``read`` returns the newest committed version.  Commits are file-system
     calls on the driver, not Spark jobs.
     """
@@ -117,22 +145,26 @@ class VersionedTable:
     def commits_path(self) -> str:
         return f"{self.path}/_commits"
 
-    def current(self) -> tuple[int, str] | None:
+    def commit_files(self) -> list[tuple[int, int]]:
+        """(version, bytes) of all commit files, newest first."""
         fs, commits = _fs(self.spark, self.commits_path)
         if not fs.exists(commits):
-            return None
-        names = [st.getPath().getName() for st in fs.listStatus(commits)]
-        versions = sorted(int(n) for n in names if n.isdigit())
+            return []
+        return sorted(((int(st.getPath().getName()), st.getLen()) for st in fs.listStatus(commits) if st.getPath().getName().isdigit()), reverse=True)
+
+    def current(self) -> tuple[int, str] | None:
+        """(version, folder) of the newest commit."""
+        versions = [version for version, size in self.commit_files() if size]
         if not versions:
             return None
-        version = versions[-1]
         jvm = self.spark.sparkContext._jvm
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.commits_path}/{version:020d}"))
+        fs, marker = _fs(self.spark, f"{self.commits_path}/{versions[0]:020d}")
+        stream = fs.open(marker)
         try:
             data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return version, data.strip()
+        return versions[0], data.strip()
 
     def read(self) -> DataFrame:
         cur = self.current()
@@ -141,8 +173,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(cur[1])
 
     def write(self, df: DataFrame) -> int:
-        cur = self.current()
-        version = 0 if cur is None else cur[0] + 1
+        version = max((version + 1 for version, _ in self.commit_files()), default=0)
         data_path = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         write_parquet(df.select(*self.schema.fieldNames()), data_path, mode="errorifexists")
         fs, marker = _fs(self.spark, f"{self.commits_path}/{version:020d}")

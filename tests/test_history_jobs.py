@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import history_jobs
+from strata.operators.history import latest_rows
+from strata.plans import history_jobs, observations
+from strata.sources.tables import VersionedTable
 from tests.compare import check_query
 
 
@@ -21,3 +24,25 @@ from tests.compare import check_query
 def test_history_job_matches_reference(spark, request, which, name, ref):
     folder = request.getfixturevalue(which)
     check_query(getattr(history_jobs, name)(spark, folder), folder, ref)
+
+
+def test_export_keeps_empty_and_missing_authority_names_apart(spark, sf_small, tmp_path):
+    obs = observations.load_observations(spark, sf_small)
+    # Names changed for the test: one authority's to none, another's to an empty one.
+    names = [r[0] for r in obs.select("LocalAuthorityName").dropna().distinct().orderBy("LocalAuthorityName").limit(2).collect()]
+    name = F.when(F.col("LocalAuthorityName") == names[0], "").when(F.col("LocalAuthorityName") != names[1], F.col("LocalAuthorityName"))
+    obs = obs.withColumn("LocalAuthorityName", name)
+    for part in (obs.limit(5), obs):  # the second export replaces the first
+        history_jobs.export_current_by_authority_of(part, str(tmp_path))
+    found = history_jobs.read_export(spark, str(tmp_path))
+    expected = latest_rows(obs, [observations.KEY], observations.TS, observations.TRACKED).select(*found.columns)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    assert {None, ""} <= {r[0] for r in found.select("LocalAuthorityName").distinct().collect()}
+
+
+def test_a_commit_cut_short_is_passed_over(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), spark.range(0).schema)
+    table.write(spark.range(3))
+    (tmp_path / "t" / "_commits" / f"{1:020d}").touch()
+    assert table.read().count() == 3
+    assert table.write(spark.range(5)) == 2 and table.read().count() == 5
