@@ -34,8 +34,11 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # pattern keeps such runs together.  \0 marks word starts here, so texts that hold it count too.
 SPACED_OUT = r"[\t-\r\x{85}\p{Z}] ([\t-\r\x{85}\p{Z}]|$)|\x00"
 SHELF = 256
-# Bytes of text whose new pieces share one queue: more of them cost few further steps.
-TOGETHER = 24 << 20
+# Bytes of text whose new pieces share one queue: more of them cost few further steps,
+# but a worker's memory grows with them.
+TOGETHER = 6 << 20
+REMEMBERED = 100_000
+RANKED_AT_ONCE = 1 << 18
 
 
 def _lowest(marks: int) -> int:
@@ -48,7 +51,7 @@ class RankMerger:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.none = max(ranks.values()) + 1  # the rank of pairs that form no token
         pairs = sorted(
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
@@ -56,12 +59,13 @@ class RankMerger:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         )
-        self.pairs, self.merged = np.array(pairs or [(-1, self.none)], np.int64).T.copy()
+        self.pairs, merged = np.array(pairs or [(-1, self.none)], np.int64).T.copy()
+        self.merged = merged.astype(np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
+        pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[at] == pair) & (right >= 0), self.merged[at], self.none)
+        return np.where((self.pairs[at] == pair) & (right >= 0), self.merged[at], np.int32(self.none))
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Packed token ids of each piece."""
@@ -70,11 +74,13 @@ class RankMerger:
         if not n:
             return [b""] * len(pieces)
         # Part i starts at byte i; place n stands for the end of every piece.
-        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], -1)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(-1))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends[ends > 0] - 1] = n
         before[np.concatenate([[0], ends[:-1]])] = n
-        rank = self._rank(token, token[np.minimum(after, n)])  # of each part with the next
+        # Of each part with the next; the last place has none.
+        following = token[np.minimum(after, n)]
+        rank = np.concatenate([self._rank(token[i : i + RANKED_AT_ONCE], following[i : i + RANKED_AT_ONCE]) for i in range(0, n + 1, RANKED_AT_ONCE)])
         rank[n] = self.none
         buckets: dict[int, list[np.ndarray]] = {}
         shelves: dict[int, int] = {}  # bit r % SHELF of shelf r // SHELF: bucket r is in use
@@ -155,8 +161,8 @@ class BytePairEncoder:
         self.tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
         self.merger = RankMerger(self.ranks)
-        self.pieces = Memory(self._encode_pieces)
-        self.words = Memory(self._encode_words)
+        self.pieces = Memory(self._encode_pieces, REMEMBERED)
+        self.words = Memory(self._encode_words, REMEMBERED)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raw = [p.encode() for p in pieces]
