@@ -9,6 +9,11 @@ neighbour can be estimated.  A query visits buckets in the order of that chance,
 its own and those with perturbed slots, until enough of it is covered; candidates of
 all tables are merged and ranked by their exact inner product.
 
+How near neighbours are differs from query to query, most of all where part of the
+table is a dense cluster.  So the usual distance only decides where a query looks
+first.  The last of the candidates found there is no nearer than the last true
+neighbour, and the query goes on until neighbours at that distance are covered too.
+
 Equal vectors are indexed once, with the smallest ids among them: no more of them
 can reach a result.  Buckets are compared with their queries in blocks of bounded
 size, and a block hands on only the best of each query.
@@ -42,7 +47,7 @@ class HashTables:
     offsets: np.ndarray  # table x projection
     width: float
     longest: float  # the greatest length of a vector
-    cosine: float  # of a query and a neighbour near the end of its list
+    cosine: float  # of a query and a usual neighbour near the end of its list
     chance: float  # of finding such a neighbour that a table must offer
 
     def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
@@ -59,15 +64,26 @@ class HashTables:
         return [[_code(t, s) for t, s in enumerate(tables)] for tables in slots.tolist()]
 
     def probes(self, vectors: np.ndarray) -> list[list[int]]:
-        """The buckets each query visits."""
-        return [[_code(t, s) for t, place in enumerate(tables) for s in self._by_chance(t, place)] for tables in self.places(vectors, True).tolist()]
-
-    def _by_chance(self, table: int, place: list[float]) -> Iterator[tuple[int, ...]]:
-        """Slots of a table, likeliest first, until ``chance`` is covered."""
-        spread = math.sqrt(max(1e-9, 1 - self.cosine**2)) * math.sqrt(2)
+        """The buckets each query visits first."""
+        return [self._covering(places, self.cosine) for places in self.places(vectors, True).tolist()]
+
+    def further_probes(self, vectors: np.ndarray, last: np.ndarray) -> list[list[int]]:
+        """The buckets each query visits after ``probes``, when the list found there
+        ends with the inner product ``last``."""
+        cosines = np.clip(last / np.linalg.norm(vectors, axis=1) / self.longest, 0, 0.999).tolist()
+        deeper = [self._covering(places, cosine) for places, cosine in zip(self.places(vectors, True).tolist(), cosines)]
+        return [list(set(more).difference(first)) for more, first in zip(deeper, self.probes(vectors))]
+
+    def _covering(self, places: list[list[float]], cosine: float) -> list[int]:
+        return [_code(t, s) for t, place in enumerate(places) for s in self._by_chance(t, place, cosine)]
+
+    def _by_chance(self, table: int, place: list[float], cosine: float) -> Iterator[tuple[int, ...]]:
+        """Slots of a table, likeliest first, until ``chance`` of holding a neighbour
+        at ``cosine`` is covered."""
+        spread = math.sqrt(max(1e-9, 1 - cosine**2)) * math.sqrt(2)
         ranked = []
         for value, offset in zip(place, self.offsets[table].tolist()):
-            centre = self.cosine * value
+            centre = cosine * value
             first = math.floor((centre - 4 * spread + offset) / self.width)
             edges = [(slot * self.width - offset - centre) / spread for slot in range(first, math.floor((centre + 4 * spread + offset) / self.width) + 2)]
             share = [(math.erf(b) - math.erf(a)) / 2 for a, b in zip(edges, edges[1:])]
@@ -162,8 +178,15 @@ def _search(index: DataFrame, probes: DataFrame, dims: int, wanted: int) -> Data
     queries = probes.join(sizes, "bucket").select("bucket", spread("blocks").alias("block"), F.pmod("cls", "crowds").cast("int").alias("crowd"), F.col("cls").alias("query"), F.col("vec").alias("asked"))
     key = ("bucket", "block", "crowd")
     compared = queries.groupBy(*key).cogroup(vectors.groupBy(*key)).applyInArrow(_compare(dims, wanted), f"query long, best {BEST}")
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("best"))))
-    return compared.groupBy("query").agg(F.slice(merged, 1, wanted).alias("best"))
+    return _merge(compared, wanted)
+
+
+def _merge(lists: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` best of all ``lists`` of each query, each once."""
+    merged = lists.groupBy("query").agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("merged"))
+    # Repeats are adjacent; array_distinct would compare all structs with each other.
+    once = F.filter("merged", lambda b, i: (i == 0) | (b != F.get("merged", i - 1)))
+    return merged.select("query", F.slice(once, 1, wanted).alias("best"))
 
 
 def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column, *, k: int = 20, found: float = 0.96) -> DataFrame:
@@ -201,15 +224,23 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column,
     def probes(vecs: pa.Array) -> pa.Array:
         return pa.array(tables.probes(_matrix(vecs, dims)), pa.list_(pa.int64()))
 
+    @F.arrow_udf("array<long>")
+    def further_probes(vecs: pa.Array, last: pa.Array) -> pa.Array:
+        return pa.array(tables.further_probes(_matrix(vecs, dims), last.to_numpy(zero_copy_only=False)), pa.list_(pa.int64()))
+
     index = distinct.select("cls", "ids", "vec", F.explode(buckets("vec")).alias("bucket"))
     best = _search(index, queries.select("cls", "vec", F.explode(probes("vec")).alias("bucket")), dims, k + 1).checkpoint()
-    # Queries whose buckets held too few vectors are compared with a whole table.
-    few = queries.join(best.where(F.size("best") > k).select(F.col("query").alias("cls")), "cls", "left_anti")
-    if tables.offsets.shape[1] and not few.isEmpty():
-        first = index.where(F.pmod("bucket", F.lit(64)) == 0)
-        codes = first.select((F.col("bucket") + 0).alias("bucket")).distinct().withColumn("t", F.pmod("bucket", F.lit(64)))
-        every = few.withColumn("t", F.lit(0).cast("long")).join(codes, "t").select("cls", "vec", "bucket")
-        best = best.where(F.size("best") > k).unionByName(_search(first, every, dims, k + 1))
+    if tables.offsets.shape[1]:
+        full = best.where(F.size("best") > k)
+        ends = full.select(F.col("query").alias("cls"), (-F.element_at("best", -1)["minus"]).alias("last"))
+        deeper = queries.join(ends, "cls").select("cls", "vec", further_probes("vec", "last").alias("buckets")).checkpoint()
+        deeper = deeper.select("cls", "vec", F.explode("buckets").alias("bucket"))
+        # Queries whose buckets held too few vectors are compared with a whole table.
+        few = queries.join(ends, "cls", "left_anti")
+        if not few.isEmpty():
+            codes = index.select("bucket").distinct().where(F.pmod("bucket", F.lit(64)) == 0)
+            deeper = deeper.unionByName(few.crossJoin(F.broadcast(codes)))
+        best = _merge(full.unionByName(_search(index, deeper, dims, k + 1)), k + 1)
     listed = asking.join(best.withColumnRenamed("query", "cls"), "cls")
     others = F.slice(F.filter("best", lambda b: b["id"] != F.col("id")), 1, k)
     ranked = listed.select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "b"))

@@ -115,6 +115,25 @@ def test_neighbours_of_few_and_many(spark, monkeypatch, found):
     assert [i for i, _ in got[40]] == [3000 + i for i in range(20)] or got[40][0][1] > got[40][-1][1]
 
 
+def test_neighbours_outside_a_dense_cluster(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 256)
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((4500, 16))
+    vectors[0, 0] = -4
+    vectors[::3] = vectors[0] + 0.01 * rng.standard_normal((1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, v array<double>")
+    got = collections.defaultdict(set)
+    for r in neighbours.nearest(table, "id", "v", F.col("id") % 20 == 0).collect():
+        got[r.query_id].add(r.id)
+    recall = {True: [], False: []}
+    for query in range(0, len(vectors), 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -2
+        recall[query % 3 == 0].append(len(got[query] & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(recall[True]) >= 0.9 and np.mean(recall[False]) >= 0.9, {c: np.mean(r) for c, r in recall.items()}
+
+
 def test_fewer_rows_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0]), (2, [0.5, 0.5])], "vec_id long, v array<float>")
     found = neighbours.nearest(table, "vec_id", "v", F.col("vec_id") == 0).orderBy("rank").collect()
