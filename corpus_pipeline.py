@@ -41,10 +41,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    found = simhash.near_duplicates(docs, "doc_id", "text", shingle_words=3, radius=3)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(first["doc_id"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"])
+    return simhash.one_of_each_group(docs, "doc_id", "text", shingle_words=3, radius=3)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -120,6 +120,12 @@ def near_links(fingerprints: DataFrame, radius: int = 3, crowd: int = CROWD) ->
         rows = rows.select("fp", F.col("mask").bitwiseOR(F.col("more")).alias("mask")).distinct()
 
 
+def _components(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """``fingerprints`` (distinct, in column ``fp``) with the ``component`` of each."""
+    members = link_components(near_links(fingerprints.select("fp"), radius), "a", "b").withColumnRenamed("node", "fp")
+    return fingerprints.join(members, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` without its text, with ``fingerprint`` (long) and ``component_id``:
     the smallest id reachable over near duplicates, the row's own included.
@@ -131,8 +137,26 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, *, shingle_word
     ensure_checkpoint_dir(docs.sparkSession)
     marked = with_fingerprint(docs.select(id_col, text_col), text_col, shingle_words, "fingerprint").checkpoint()
     classes = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("least"))
-    members = link_components(near_links(classes.select("fp"), radius), "a", "b").withColumnRenamed("node", "fp")
-    groups = classes.join(members, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    groups = _components(classes, radius)
     linked = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     named = groups.join(linked, "component").select(F.col("fp").alias("fingerprint"), "component_id")
     return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str, text_col: str, *, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the
+    smallest id, nulls last, and among equal ids the smallest digest of the text.
+
+    Groups are told apart by their fingerprints, so rows that share an id or have
+    none are kept like any others when their texts differ.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    texts = docs.select(order.alias("order"), F.col(text_col).alias("fp"))
+    classes = with_fingerprint(texts, "fp", shingle_words, "fp").groupBy("fp").agg(F.min("order").alias("least")).checkpoint()
+    chosen = _components(classes, radius).groupBy("component").agg(F.min(F.struct("least", "fp")).alias("first")).select("first.fp")
+    # Each task hands on one row per fingerprint at most, however many copies it holds.
+    marked = docs.withColumn("__text", F.col(text_col))
+    first = F.row_number().over(W.partitionBy("__fp").orderBy(order))
+    rows = with_fingerprint(marked, "__text", shingle_words, "__fp").withColumn("__n", first).where("__n = 1")
+    return rows.join(chosen, rows["__fp"] == chosen["fp"], "left_semi").select(docs.columns)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import jobs, language, licenses, lines, quality, simhash, toxicity, urls
 
 SHARED = "One line that many documents hold."
@@ -123,6 +124,16 @@ def test_near_duplicates_of_odd_rows(odd):
     assert simhash.fingerprint("A b") == simhash.fingerprint(" a\tB ") != 0
 
 
+def test_one_of_each_group_without_ids(spark):
+    # Made-up texts, two with copies; some rows share an id or have none.
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcde")
+    docs = spark.createDataFrame([(None, a), (None, a), (None, b), (None, c), (7, c), (7, d), (3, d), (7, e), (8, None), (9, "")], SCHEMA).withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(None, a), (None, b), (7, c), (3, d), (7, e), (8, None)]
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(expected)
+
+
 def test_licences_word_for_word(odd):
     found = {r.doc_id: r for r in licenses.scan_licenses(odd, "doc_id", "text", jobs.BASE_NOTICES).collect()}
     assert (found[9].n_words, found[9].n_base, found[9].first_word, found[9].last_word) == (14, 5, 1, 12)
