@@ -33,11 +33,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A space after white space and before more of it, or before the end: the split
 # pattern keeps such runs together.  \0 marks word starts here, so texts that hold it count too.
 SPACED_OUT = r"[\t-\r\x{85}\p{Z}] ([\t-\r\x{85}\p{Z}]|$)|\x00"
-SHELF = 256
 # Bytes of text whose new pieces share one queue: more of them cost few further steps,
 # but a worker's memory grows with them.
 TOGETHER = 6 << 20
-REMEMBERED = 100_000
 RANKED_AT_ONCE = 1 << 18
 
 
@@ -46,8 +44,17 @@ def _lowest(marks: int) -> int:
     return (marks & -marks).bit_length() - 1
 
 
+def _distinct(places: np.ndarray) -> np.ndarray:
+    places = np.sort(places)
+    return places[np.diff(places, prepend=-1) > 0]
+
+
 class RankMerger:
-    """Merges pieces by a table of ranks.  Every single byte must have one."""
+    """Merges pieces by a table of ranks.  Every single byte must have one.
+
+    Neighbouring ranks share a shelf as long as none of their merges can make a pair
+    of the same shelf: the merges of one shelf then only compete where they touch.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -61,6 +68,16 @@ class RankMerger:
         )
         self.pairs, merged = np.array(pairs or [(-1, self.none)], np.int64).T.copy()
         self.merged = merged.astype(np.int32)
+        first_use = np.full(self.none + 1, self.none)  # the lowest later rank of a pair that holds the token
+        for part in (self.pairs >> 32, self.pairs & 0xFFFFFFFF):
+            later = self.merged > part
+            np.minimum.at(first_use, part[later], self.merged[later])
+        self.shelf, self.starts, limit = np.full(self.none + 1, -1, np.int32), [], 0
+        for rank, use in enumerate(first_use[: self.none].tolist()):
+            if rank >= limit:
+                self.starts.append(rank)
+                limit = self.none
+            self.shelf[rank], limit = len(self.starts) - 1, min(limit, use)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left.astype(np.int64) << 32 | right
@@ -78,56 +95,52 @@ class RankMerger:
         after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends[ends > 0] - 1] = n
         before[np.concatenate([[0], ends[:-1]])] = n
-        # Of each part with the next; the last place has none.
-        following = token[np.minimum(after, n)]
-        rank = np.concatenate([self._rank(token[i : i + RANKED_AT_ONCE], following[i : i + RANKED_AT_ONCE]) for i in range(0, n + 1, RANKED_AT_ONCE)])
+        after[n] = n
+        rank = np.concatenate([self._rank(token[i : i + RANKED_AT_ONCE], token[after[i : i + RANKED_AT_ONCE]]) for i in range(0, n + 1, RANKED_AT_ONCE)])
         rank[n] = self.none
         buckets: dict[int, list[np.ndarray]] = {}
-        shelves: dict[int, int] = {}  # bit r % SHELF of shelf r // SHELF: bucket r is in use
+        marks = [0] * len(self.starts)  # bit r of a shelf: the bucket of its rank r is in use
         used = 0  # bit s: shelf s is in use
-        uncertain = []
-        fresh = np.flatnonzero(rank < self.none)
+        fresh, uncertain = np.arange(n), []
         while True:
-            # Fresh pairs go to their buckets, sorted by rank and then by place.
+            fresh = fresh[rank[fresh] < self.none]
             fresh = fresh[np.argsort(rank[fresh], kind="stable")]
-            found, starts = np.unique(rank[fresh], return_index=True)
-            for r, places in zip(found.tolist(), np.split(fresh, starts[1:])):
-                buckets.setdefault(r, []).append(places)
-                shelves[r // SHELF] = shelves.get(r // SHELF, 0) | 1 << r % SHELF
-                used |= 1 << r // SHELF
+            cuts = np.flatnonzero(np.diff(rank[fresh], prepend=-1))
+            found = rank[fresh[cuts]]
+            for r, shelf, a, b in zip(found.tolist(), self.shelf[found].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(fresh)]):
+                buckets.setdefault(r, []).append(fresh[a:b])
+                marks[shelf] |= 1 << r - self.starts[shelf]
+                used |= 1 << shelf
             if not used:
                 break
-            shelf, later = _lowest(used), []
-            while shelves[shelf]:
-                now = shelf * SHELF + _lowest(shelves[shelf])
-                shelves[shelf] &= shelves[shelf] - 1
-                queued = buckets.pop(now)
-                i = queued[0] if len(queued) == 1 else np.unique(np.concatenate(queued))
-                i = i[rank[i] == now]  # the others are stale
+            shelf, queued, changed = _lowest(used), [], []
+            used &= used - 1
+            while marks[shelf]:
+                queued += buckets.pop(self.starts[shelf] + _lowest(marks[shelf]))
+                marks[shelf] &= marks[shelf] - 1
+            i = _distinct(np.concatenate(queued))
+            while len(i := i[self.shelf[rank[i]] == shelf]):  # the others are stale
+                # In a run of equal pairs every other one merges, from the left, unless
+                # a pair of lower rank touches the run.
+                now, j = rank[i], after[i]
+                head = np.append(True, (i[1:] != j[:-1]) | (now[1:] != now[:-1]))
+                run = np.flatnonzero(head)
+                free = (rank[before[i[run]]] > now[run])[np.cumsum(head) - 1]
+                odd = (np.arange(len(i)) - np.repeat(run, np.diff(np.append(run, len(i))))) % 2
+                i, waiting = i[(go := free & (odd == 0) & (rank[j] >= now))], i[~go]
                 j = after[i]
-                if len(i) > 1 and (i[1:] == j[:-1]).any():
-                    # In a run of equal parts every other pair merges, from the left.
-                    run = np.flatnonzero(np.append(True, i[1:] != j[:-1]))
-                    i = i[(np.arange(len(i)) - np.repeat(run, np.diff(np.append(run, len(i))))) % 2 == 0]
-                    j = after[i]
                 end = after[j]
-                token[i], token[j], rank[j] = now, -1, self.none
+                token[i], token[j], rank[j] = rank[i], -1, self.none
                 after[i], before[end] = end, i
                 left = before[i]
                 near = np.concatenate([i, left[left < n]])
-                rank[near] = new = self._rank(token[near], token[after[near]])
-                near, new = near[new < self.none], new[new < self.none]
-                if len(new) and new.min() < (shelf + 1) * SHELF:
-                    uncertain.append(near[new < now])
-                    for place, r in zip(near.tolist(), new.tolist()):
-                        if now < r < (shelf + 1) * SHELF:
-                            buckets.setdefault(r, []).append(np.array([place]))
-                            shelves[shelf] |= 1 << r % SHELF
-                later.append(near)
-            used &= used - 1
-            fresh = np.concatenate([np.empty(0, np.int64), *later])
-            fresh = np.sort(fresh[(rank[fresh] < self.none) & (rank[fresh] >= (shelf + 1) * SHELF)])
-            fresh = fresh[np.flatnonzero(np.diff(fresh, prepend=-1))]
+                rank[near] = self._rank(token[near], token[after[near]])
+                early = near[(rank[near] < self.none) & (self.shelf[rank[near]] <= shelf)]
+                uncertain.append(early)
+                rank[early] = self.none
+                changed.append(near)
+                i = waiting
+            fresh = _distinct(np.concatenate([fresh[:0], *changed]))
         alive = token[:n] >= 0
         ids, stops = token[:n][alive].astype("<u4").tobytes(), (4 * np.cumsum(alive)[ends - 1]).tolist()
         packed_ids = [ids[a:b] for a, b in zip([0, *stops[:-1]], stops)]
@@ -161,8 +174,8 @@ class BytePairEncoder:
         self.tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
         self.merger = RankMerger(self.ranks)
-        self.pieces = Memory(self._encode_pieces, REMEMBERED)
-        self.words = Memory(self._encode_words, REMEMBERED)
+        self.pieces = Memory(self._encode_pieces)
+        self.words = Memory(self._encode_words)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raw = [p.encode() for p in pieces]
@@ -173,7 +186,7 @@ class BytePairEncoder:
         # A space and letters are one piece: no need to look.
         split = [[w] if w[1:].isalpha() and w[0] == " " else self.split(w) for w in words]
         new = list({p for pieces in split for p in pieces})
-        ids = dict(zip(new, self.pieces.of(new)))
+        ids = dict(zip(new, self.pieces.of(pa.array(new, pa.string())).to_pylist()))
         return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:

@@ -54,7 +54,9 @@ class WordTokenizer:
         if not pieces:
             return []
         lines = [" ".join(pieces[i : i + 256]) for i in range(0, len(pieces), 256)]
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        # A few lines at a time: the library keeps far more of each than its ids.
+        some = (self.tokenizer.encode_batch_fast(lines[i : i + 16], add_special_tokens=False) for i in range(0, len(lines), 16))
+        ids = np.concatenate([np.array(e.ids, "<u4") for encoded in some for e in encoded])
         stops = 4 * (np.flatnonzero(self.ends[ids]) + 1)
         data, starts = ids.tobytes(), [0, *stops[:-1].tolist()]
         return [data[a:b] for a, b in zip(starts, stops.tolist())]
@@ -74,7 +76,7 @@ class WordTokenizer:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         cut = [self._cut(w) for w in words]
         new = list({p for pieces in cut if pieces for p in pieces})
-        ids = dict(zip(new, self.pieces.of(new)))
+        ids = dict(zip(new, self.pieces.of(pa.array(new, pa.string())).to_pylist()))
         whole = iter(self.tokenizer.encode_batch_fast([w for w, pieces in zip(words, cut) if pieces is None], add_special_tokens=False))
         return [packed(next(whole).ids) if pieces is None else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
 
