@@ -5,8 +5,8 @@ the same two words in the notices looked for.  Where a notice stands in a text,
 its joins share one offset between the two positions: a diagonal.  Joins are
 counted by diagonal, diagonals a few words apart are merged, as a word put in or
 left out moves the rest of a notice to the next one, and a span counts when it
-holds enough of the notice.  The documents' own words go along to each join, so
-equal hashes of different words never count.
+holds enough of the notice.  Only 64-bit hashes and places travel; texts stay where
+they are read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 GRAM = 2
+# Common pairs like "of the" put lone votes on many diagonals of a long notice; there a
+# diagonal takes this many to count.
+LONG, VOTES = 32, 3
 # Bytes that are neither ASCII letters or digits nor part of another character end a
 # word; A-Z are lower-cased.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -68,50 +71,50 @@ def gram_hashes(words: Sequence[bytes]) -> np.ndarray:
 
 
 def _places(docs: DataFrame, notices: Sequence[Notice]) -> DataFrame:
-    """The notices' neighbouring words: (gram, pair, notice, at)."""
+    """The notices' neighbouring words: (gram, notice, at)."""
     rows = []
     for n, notice in enumerate(notices):
         words = words_of(notice.phrase)
-        if not GRAM <= len(words) <= 64:
-            raise ValueError(f"a notice must have {GRAM} to 64 words: {notice.phrase!r}")
-        rows += [(int(h), [w.decode() for w in words[i : i + GRAM]], n, i) for i, h in enumerate(gram_hashes(words))]
-    return docs.sparkSession.createDataFrame(rows, "gram long, pair array<string>, notice int, at int")
+        if len(words) < GRAM:
+            raise ValueError(f"a notice must have at least {GRAM} words: {notice.phrase!r}")
+        rows += [(int(h), n, i) for i, h in enumerate(gram_hashes(words))]
+    return docs.sparkSession.createDataFrame(rows, "gram long, notice int, at int")
 
 
 def notice_spans(docs: DataFrame, keys: Sequence[str], text_col: str, notices: Sequence[Notice], *, slack: int = 3) -> DataFrame:
     """Where notices stand: ``keys``, ``notice`` (its number), ``start`` (a word's
     number, from 0) and ``share`` (how much of the notice is there).
 
-    Rows with equal ``keys`` must hold equal texts; their spans are listed once.
+    Notices may be of any length, whole licence texts included.  Rows with equal
+    ``keys`` must hold equal texts; their spans are listed once.
     """
 
-    @F.arrow_udf("words array<string>, grams array<long>")
-    def cut(texts: pa.Array) -> pa.Array:
-        words = [words_of(t.as_py()) for t in texts]
-        grams = [gram_hashes(w) for w in words]
-        lists = [
-            pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), flat)
-            for parts, flat in (
-                (words, pa.array((w for part in words for w in part), pa.string())),
-                (grams, pa.array(np.concatenate([np.empty(0, np.int64), *grams]))),
-            )
-        ]
-        return pa.StructArray.from_arrays(lists, names=["words", "grams"])
-
-    sizes = F.create_map(*[F.lit(x) for n, notice in enumerate(notices) for x in (n, len(words_of(notice.phrase)) - GRAM + 1)])
-    needed = F.create_map(*[F.lit(x) for n, notice in enumerate(notices) for x in (n, 1.0 if notice.exact else notice.share)])
-    exact = [n for n, notice in enumerate(notices) if notice.exact]
-    rolled = docs.select(*keys, cut(text_col).alias("cut")).select(*keys, "cut.words", F.posexplode("cut.grams").alias("pos", "gram"))
-    # The list of notices is a parameter of a few hundred rows.
-    joined = rolled.join(F.broadcast(_places(docs, notices)), "gram").where(F.slice("words", F.col("pos") + 1, GRAM) == F.col("pair"))
-    diagonals = joined.groupBy(*keys, "notice", (F.col("pos") - F.col("at")).alias("start")).agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("there"))
+    @F.arrow_udf("array<long>")
+    def grams(texts: pa.Array) -> pa.Array:
+        hashes = [gram_hashes(words_of(t.as_py())) for t in texts]
+        ends = np.cumsum([0, *map(len, hashes)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *hashes]))
+
+    # The list of notices is a parameter: a few thousand rows.
+    sizes = [len(words_of(notice.phrase)) - GRAM + 1 for notice in notices]
+    traits = docs.sparkSession.createDataFrame(
+        [(n, size, (1.0 if notice.exact else notice.share) * size, 0 if notice.exact else slack, VOTES if size >= LONG else 1) for n, (notice, size) in enumerate(zip(notices, sizes))],
+        "notice int, size int, needed double, gap int, votes int",
+    )
+    rolled = docs.select(*keys, F.posexplode(grams(text_col)).alias("pos", "gram"))
+    joined = rolled.join(F.broadcast(_places(docs, notices)), "gram")
+    # What is there of a notice: a bit for each place, in blocks of 64.
+    block, bit = F.shiftright("at", 6).alias("block"), F.expr("shiftleft(1L, at & 63)")
+    diagonals = joined.groupBy(*keys, "notice", (F.col("pos") - F.col("at")).alias("start"), block).agg(F.bit_or(bit).alias("there")).join(F.broadcast(traits), "notice")
     along = W.partitionBy(*keys, "notice").orderBy("start")
-    gap = F.when(F.col("notice").isin(exact), 0).otherwise(slack)
-    apart = F.coalesce((F.col("start") - F.lag("start").over(along) > gap).cast("int"), F.lit(1))
-    merged = diagonals.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along)).groupBy(*keys, "notice", "span")
-    spans = merged.agg(F.max_by("start", F.bit_count("there")).alias("start"), F.bit_or("there").alias("there"))
-    share = F.bit_count("there") / sizes[F.col("notice")]
-    return spans.select(*keys, "notice", "start", share.alias("share")).where(F.col("share") >= needed[F.col("notice")])
+    votes = F.sum(F.bit_count("there")).over(along.rangeBetween(0, 0))
+    counting = diagonals.withColumn("found", votes).where(F.col("found") >= F.col("votes"))
+    apart = F.coalesce((F.col("start") - F.lag("start").over(along) > F.col("gap")).cast("int"), F.lit(1))
+    merged = counting.withColumn("apart", apart).withColumn("span", F.sum("apart").over(along))
+    blocks = merged.groupBy(*keys, "notice", "span", "size", "needed", "block").agg(F.max(F.struct("found", -F.col("start"))).alias("main"), F.bit_or("there").alias("there"))
+    spans = blocks.groupBy(*keys, "notice", "span", "size", "needed").agg(-F.max("main")["col2"], F.sum(F.bit_count("there")).alias("there"))
+    spans = spans.toDF(*keys, "notice", "span", "size", "needed", "start", "there").where(F.col("there") >= F.col("needed"))
+    return spans.select(*keys, "notice", "start", (F.col("there") / F.col("size")).alias("share"))
 
 
 def _listed(label: Column) -> Column:
