@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, licenses, lines, neighbours, packing, quality, simhash, toxicity, urls
+from strata.llm import bpe, language, licenses, lines, neighbours, packing, quality, simhash, spelling, toxicity, urls
 from strata.sources.tables import ensure_checkpoint_dir, read_table
 
 HOST_RULES = (
@@ -123,3 +123,10 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | No
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with their likely correct forms.  One run in 31 is
+    damaged first, so that the forms can be told to be right."""
+    words = spelling.count_words(read_table(spark, folder, "documents"), "doc_id", "text", damage_every=31)
+    return spelling.with_roots(spelling.near_words(words)).select("word", "form", "root", "n", "n_near", "form_n")
