@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, licenses, lines, neighbours, packing, quality, simhash, spelling, toxicity, urls
+from strata.llm import bpe, harmonic, language, licenses, lines, neighbours, packing, quality, simhash, spelling, toxicity, urls
 from strata.sources.tables import ensure_checkpoint_dir, read_table
 
 HOST_RULES = (
@@ -130,3 +130,10 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     damaged first, so that the forms can be told to be right."""
     words = spelling.count_words(read_table(spark, folder, "documents"), "doc_id", "text", damage_every=31)
     return spelling.with_roots(spelling.near_words(words)).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def harmonic_sequences(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """All documents as token sequences without padding, packed where they are read."""
+    docs = read_table(spark, folder, "documents")
+    pieces = harmonic.pack_harmonic(docs, "doc_id", "text", _tokenizer_file("word_bpe_49k.json", tokenizer_folder))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

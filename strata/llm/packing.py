@@ -86,7 +86,7 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str) -> WordTokenizer:
     """One tokeniser for each worker: tasks that follow each other share its memory."""
     return WordTokenizer(definition)
 
@@ -103,7 +103,7 @@ def tokenised_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: st
     end, width = packed([end_id]), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
