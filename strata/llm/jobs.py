@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, harmonic, language, licenses, lines, neighbours, packing, quality, simhash, spelling, toxicity, urls
+from strata.llm import bpe, harmonic, language, licenses, lines, neighbours, packing, quality, ranking, simhash, spelling, toxicity, urls
 from strata.sources.tables import ensure_checkpoint_dir, read_table
 
 HOST_RULES = (
@@ -137,3 +137,9 @@ def harmonic_sequences(spark: SparkSession, folder: str, tokenizer_folder: str |
     docs = read_table(spark, folder, "documents")
     pieces = harmonic.pack_harmonic(docs, "doc_id", "text", _tokenizer_file("word_bpe_49k.json", tokenizer_folder))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item."""
+    items, docs = read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents")
+    return ranking.top_documents(items, docs, query_id="item_id", query_text="text", id_col="doc_id", text_col="text")

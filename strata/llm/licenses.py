@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from strata.llm.words import words_of
+
 GRAM = 2
 # Common pairs like "of the" put lone votes on many diagonals of a long notice; there a
 # diagonal takes this many to count.
 LONG, VOTES = 32, 3
-# Bytes that are neither ASCII letters or digits nor part of another character end a
-# word; A-Z are lower-cased.
-WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -57,10 +56,6 @@ NOTICES = (
 )
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(WORD_BYTES).split()
-
-
 def gram_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A hash of each ``GRAM`` neighbouring words, rolled from the words' own."""
     single = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
