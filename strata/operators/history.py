@@ -104,16 +104,19 @@ def mark_versions(
 ) -> DataFrame:
     """Versions from collapsed rows (one row per key and sequence value).
 
-    ``last_seen_col``, when given, receives the greatest sequence value of the
-    key on every version; incremental folds use it to tell late rows from new
-    ones.
+    ``last_seen_col``, when given, receives the latest sequence value at which the
+    key had the version's values.  A row that stands for several sightings carries
+    the last of them in that column; others are seen once.
     """
     w = Window.partitionBy(*keys).orderBy(sequence_by)
     flagged = collapsed.withColumn(_PREV, F.lag(F.struct(*tracked)).over(w))
     if last_seen_col:
-        whole = Window.partitionBy(*keys)
-        flagged = flagged.withColumn(last_seen_col, F.max(sequence_by).over(whole))
+        seen = F.col(last_seen_col if last_seen_col in collapsed.columns else sequence_by)
+        flagged = flagged.withColumns({"__before": F.lag(seen).over(w), last_seen_col: F.max(seen).over(Window.partitionBy(*keys))})
     starts = flagged.where(changed(tracked)).drop(_PREV)
+    if last_seen_col:
+        # The row before the next version's first is this version's last.
+        starts = starts.withColumn(last_seen_col, F.coalesce(F.lead("__before").over(w), last_seen_col))
     out = starts.withColumn(end_col, F.lead(sequence_by).over(w)).withColumnRenamed(sequence_by, start_col)
     cols = [*keys, *tracked, start_col, end_col] + ([last_seen_col] if last_seen_col else [])
     return out.select(*cols)

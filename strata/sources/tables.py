@@ -128,9 +128,9 @@ def write_parquet(df: DataFrame, path: str, *, mode: str = "append", partition_b
 class VersionedTable:
     """A Parquet table replaced by writing a new version beside the old one.
 
-    ``write`` stores the rows in ``<path>/v<version>-<id>`` and then commits by
-    creating ``<path>/_commits/<version>``, a small file naming that folder;
-    creating it fails if another writer committed the same version first, and a
+    ``write`` stores the rows in a new folder under ``<path>`` and then commits by
+    creating ``<path>/_commits/<version>``, a small file that lists the folders the
+    version consists of; creating it fails if another writer committed the same version first, and a
     file left empty by a writer that stopped half-way is no commit.
     ``read`` returns the newest committed version.  Commits are file-system
     calls on the driver, not Spark jobs.
@@ -152,11 +152,11 @@ class VersionedTable:
             return []
         return sorted(((int(st.getPath().getName()), st.getLen()) for st in fs.listStatus(commits) if st.getPath().getName().isdigit()), reverse=True)
 
-    def current(self) -> tuple[int, str] | None:
-        """(version, folder) of the newest commit."""
+    def folders(self) -> list[str]:
+        """The data folders of the newest commit."""
         versions = [version for version, size in self.commit_files() if size]
         if not versions:
-            return None
+            return []
         jvm = self.spark.sparkContext._jvm
         fs, marker = _fs(self.spark, f"{self.commits_path}/{versions[0]:020d}")
         stream = fs.open(marker)
@@ -164,22 +164,37 @@ class VersionedTable:
             data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return versions[0], data.strip()
+        return data.split("\n")
 
-    def read(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(cur[1])
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def write(self, df: DataFrame) -> int:
+    def read(self) -> DataFrame:
+        return self.read_folders(self.folders())
+
+    def store(self, df: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """Writes ``df`` to a new folder that no commit names yet.  Returns it, or its
+        subfolders when ``partition_by`` splits the rows by a further column."""
+        data_path = f"{self.path}/v{uuid.uuid4().hex}"
+        write_parquet(df.select(*self.schema.fieldNames(), *partition_by), data_path, mode="errorifexists", partition_by=partition_by)
+        if not partition_by:
+            return [data_path]
+        fs, p = _fs(self.spark, data_path)
+        return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
+
+    def commit(self, folders: Sequence[str]) -> int:
+        """Makes ``folders`` the table's content; returns the new version's number."""
         version = max((version + 1 for version, _ in self.commit_files()), default=0)
-        data_path = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        write_parquet(df.select(*self.schema.fieldNames()), data_path, mode="errorifexists")
         fs, marker = _fs(self.spark, f"{self.commits_path}/{version:020d}")
         out = fs.create(marker, False)
         try:
-            out.write(bytearray(data_path.encode("utf-8")))
+            out.write(bytearray("\n".join(folders).encode("utf-8")))
         finally:
             out.close()
         return version
+
+    def write(self, df: DataFrame) -> int:
+        """Replaces the table's content by ``df``."""
+        return self.commit(self.store(df))

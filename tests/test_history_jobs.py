@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from strata import schemas
+from strata.operators import incremental
 from strata.operators.history import latest_rows
+from strata.operators.incremental import fold_into
 from strata.plans import history_jobs, observations
 from strata.sources.tables import VersionedTable
+from strata.streaming.streams import history_schema
 from tests.compare import check_query
 
 
@@ -46,3 +52,34 @@ def test_a_commit_cut_short_is_passed_over(spark, tmp_path):
     (tmp_path / "t" / "_commits" / f"{1:020d}").touch()
     assert table.read().count() == 3
     assert table.write(spark.range(5)) == 2 and table.read().count() == 5
+
+
+def test_batches_in_order_leave_closed_versions_alone(spark, sf_small, tmp_path):
+    obs = observations.load_observations(spark, sf_small)
+    stamps = [r[0] for r in obs.select(observations.TS).distinct().orderBy(observations.TS).collect()]
+    table = VersionedTable(spark, str(tmp_path), history_schema(schemas.ESTABLISHMENT))
+
+    def fold(stamp, bronze):
+        fold_into(table, obs.where(F.col(observations.TS) == stamp), bronze, [observations.KEY], observations.TS, observations.TRACKED)
+        return set(table.folders())
+
+    # None of these batches may look at bronze: it is not even a table of observations.
+    nothing, before = spark.range(1), set()
+    for stamp in stamps[:4]:
+        after = fold(stamp, nothing)
+        assert {f for f in before if f.endswith("open=false")} <= after and not {f for f in before if f.endswith("open=true")} & after
+        before = after
+    assert fold(stamps[1], nothing) == fold(stamps[3], nothing) == before  # replays
+
+
+def test_many_batches_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", 3)
+    rows = [(1, f"name {n}", dt.datetime(2024, 1, n)) for n in range(1, 9)]
+    schema = "key long, name string, seq timestamp"
+    table = VersionedTable(spark, str(tmp_path), history_schema(spark.createDataFrame([], "key long, name string").schema))
+    for n in range(8):
+        fold_into(table, spark.createDataFrame(rows[n : n + 1], schema), spark.range(1), ["key"], "seq", ["name"])
+        assert len(table.folders()) <= 4
+    found = table.read().orderBy("__START_AT").collect()
+    assert [(r.name, r["__START_AT"]) for r in found] == [r[1:] for r in rows]
+    assert [r["__END_AT"] for r in found] == [r[2] for r in rows[1:]] + [None]

@@ -39,14 +39,17 @@ def history(spark, data):
 
 def folded(spark, batches):
     schema = "key bigint, a string, b string, __START_AT timestamp, __END_AT timestamp, __LAST_SEEN timestamp"
-    hist = spark.createDataFrame([], schema)
-    seen = []
+    opened, closed, seen = [], [], []
     for batch in batches:
         seen += batch
         b = spark.createDataFrame(batch, SCHEMA).drop("note")
         bronze = spark.createDataFrame(seen, SCHEMA).drop("note")
-        hist = spark.createDataFrame(fold_batch(hist, b, bronze, ["key"], "seq", ["a", "b"]).collect(), schema)
-    return sorted(((r.key, r.a, r.b, r["__START_AT"], r["__END_AT"]) for r in hist.collect()), key=_order)
+        found = fold_batch(spark.createDataFrame(opened, schema), spark.createDataFrame(closed, schema), b, bronze, ["key"], "seq", ["a", "b"])
+        if found:
+            stored = found[0].collect()
+            opened = [r for r in stored if r["__END_AT"] is None]
+            closed = ([] if found[1] else closed) + [r for r in stored if r["__END_AT"] is not None]
+    return sorted(((r.key, r.a, r.b, r["__START_AT"], r["__END_AT"]) for r in opened + closed), key=_order)
 
 
 CASES = {
