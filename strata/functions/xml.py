@@ -26,6 +26,8 @@ CORRUPT = "_corrupt_record"
 RECORD = "__record"
 DOCUMENT_PATH = ("EstablishmentCollection", "EstablishmentDetail")
 
+# Parts whose content is no markup, whatever it looks like.
+UNREAD = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 # A document that ends with its root element: after the first closing tag of the root
 # (or a root without content) come only white space, comments and instructions.  The
 # parser itself stops at that tag and would take whatever follows for granted.
@@ -57,7 +59,9 @@ def as_text(schema: T.StructType) -> T.StructType:
 
 def parsed_xml(raw: Column, schema: T.StructType) -> Column:
     """The parsed document, null when something follows its root element."""
-    return F.from_xml(F.when(raw.rlike(WHOLE), raw), schema, {"mode": "PERMISSIVE"})
+    # Few documents have such parts; only those are copied without them for the test.
+    read = F.when(raw.contains("<!--") | raw.contains("<![CDATA["), F.regexp_replace(raw, UNREAD, "")).otherwise(raw)
+    return F.from_xml(F.when(read.rlike(WHOLE), raw), schema, {"mode": "PERMISSIVE"})
 
 
 def records(raw: Column, record: T.StructType, path: Sequence[str] = DOCUMENT_PATH, corrupt: bool = False) -> Column:
