@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.packing import CAPACITY, word_tokenizer
+from strata.llm.packing import CAPACITY, TOGETHER, word_tokenizer
 from strata.llm.pieces import packed
 
 LOT_TOKENS = 1 << 22
@@ -117,7 +117,7 @@ def pack_harmonic(docs: DataFrame, id_col: str, text_col: str, vocabulary: str,
             return pa.record_batch([pa.array([lot[d][0] for d in doc.tolist()], schema.field(0).type), start, length, lengths[doc], numbers, offset, pa.array(ids, pa.binary())], schema=schema)
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TOGETHER):
                 texts = tokenizer.encode(pc.fill_null(part.column("text"), ""))
                 for doc, ids in zip(part.column("doc").to_pylist(), texts):
                     lot.append((doc, ids.as_py() + end))

@@ -13,6 +13,7 @@ the capacity, can end a few per cent above the bound.
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache, reduce
@@ -30,6 +31,7 @@ from strata.sources.tables import ensure_checkpoint_dir
 
 CAPACITY = 4096
 LOT = 32_768
+TOGETHER = 4 << 20  # bytes of text tokenised together
 # What the vocabulary file's own pre-tokeniser keeps of a normalised text.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -39,6 +41,8 @@ class WordTokenizer:
     library, one whose pieces end in ``</w>`` and never hold white space."""
 
     def __init__(self, definition: str):
+        # A task has one core; the library's threads would only hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -105,7 +109,7 @@ def tokenised_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TOGETHER):
                 rows = []
                 texts = pc.fill_null(part.column("text"), "")
                 for doc, ids in zip(part.column("doc").to_pylist(), tokenizer.encode(texts).to_pylist()):
