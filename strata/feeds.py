@@ -100,7 +100,7 @@ ALL_FEEDS: tuple[Feed, ...] = (
     SCHEME_TYPES,
 )
 
-# The seven small endpoints that share one raw lookup table, keyed by endpoint name.
+# The seven small endpoints.
 LOOKUP_FEEDS: tuple[Feed, ...] = (
     COUNTRIES,
     REGIONS,

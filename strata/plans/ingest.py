@@ -1,11 +1,8 @@
 """Ingest: fetch every endpoint and every listed document, stamp the run once,
 and append the responses to the raw tables.
 
-Raw tables (Parquet folders under ``<root>/raw``): ``authority_responses``
-(``raw``, ``ingest_timestamp``), ``lookup_responses`` (``endpoint``, ``raw``,
-``ingest_timestamp``) and ``establishment_files`` (stamp, manifest fields and
-body).  A rerun appends again; history downstream is unchanged by a repeated
-snapshot.
+Every entity has a raw table of its own (see ``raw_tables``).  A rerun appends again;
+history downstream is unchanged by a repeated snapshot.
 
 The authority list is fetched once per run and serves both as the authority
 feed and as the manifest of documents, so the two cannot disagree.
@@ -22,16 +19,12 @@ from pyspark.sql import functions as F
 from strata import feeds, schemas
 from strata.functions import json as js
 from strata.plans.lookups import manifest_entries_of
+from strata.plans.raw_tables import append_lookups, append_responses, read_raw
 from strata.sources.http import DOCUMENT_POLICY, WEB, RetryPolicy, fetch_documents, read_endpoint
-from strata.sources.tables import write_parquet
 
 TS = schemas.INGEST_TS
 
 
-def raw_path(root: str, table: str) -> str:
-    return f"{root}/raw/{table}"
-
-
 def ingest_all(
     spark: SparkSession,
     root: str,
@@ -43,7 +36,7 @@ def ingest_all(
     tasks: int | None = None,
     schemes: Sequence[str] = WEB,
 ) -> DataFrame:
-    """Runs one fetch and returns (table, rows) appended per raw table.
+    """Runs one fetch and returns (entity, rows) appended per raw table.
 
     Endpoints are read under ``policy`` and documents under ``document_policy``;
     ``tasks`` and ``schemes`` are those of ``fetch_documents``.
@@ -52,15 +45,14 @@ def ingest_all(
     stamp = run_at.alias(TS)
 
     authorities = read_endpoint(spark, feeds.AUTHORITIES, f"{api_root}/{feeds.AUTHORITIES.path}", policy)
-    write_parquet(authorities.select("raw", stamp), raw_path(root, "authority_responses"))
-    this_run = spark.read.schema(schemas.RAW_JSON).parquet(raw_path(root, "authority_responses"))
-    this_run = this_run.where(F.col(TS) == run_at)
+    append_responses(authorities.select("raw", stamp), root, feeds.AUTHORITIES)
+    this_run = read_raw(spark, root, feeds.AUTHORITIES).where(F.col(TS) == run_at)
 
     lookups = None
     for feed in feeds.LOOKUP_FEEDS:
         one = read_endpoint(spark, feed, f"{api_root}/{feed.path}", policy).select(F.lit(feed.name).alias("endpoint"), "raw", stamp)
         lookups = one if lookups is None else lookups.unionByName(one)
-    write_parquet(lookups, raw_path(root, "lookup_responses"))
+    append_lookups(lookups, root)
 
     worklist = manifest_entries_of(this_run, parse_published=False)
     docs = fetch_documents(worklist, document_policy, tasks, schemes=schemes)
@@ -72,14 +64,7 @@ def ingest_all(
         js.utc_stamp(F.col("last_published")).alias("last_published"),
         "raw",
     )
-    write_parquet(files, raw_path(root, "establishment_files"))
+    append_responses(files, root, feeds.ESTABLISHMENTS)
 
-    counts = []
-    for table, schema in (
-        ("authority_responses", schemas.RAW_JSON),
-        ("lookup_responses", schemas.RAW_LOOKUP),
-        ("establishment_files", schemas.RAW_XML),
-    ):
-        n = spark.read.schema(schema).parquet(raw_path(root, table)).where(F.col(TS) == run_at).count()
-        counts.append((table, n))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    counts = [(feed.name, read_raw(spark, root, feed).where(F.col(TS) == run_at).count()) for feed in feeds.ALL_FEEDS]
+    return spark.createDataFrame(counts, "entity string, rows bigint")

@@ -111,7 +111,6 @@ RAW_XML = _struct(
     ("last_published", T.TimestampType()),
     ("raw", S),
 )
-RAW_LOOKUP = _struct(("endpoint", S), ("raw", S), (INGEST_TS, T.TimestampType()))
 ENDPOINT_SOURCE = _struct(("raw", S))
 DOCUMENT_SOURCE = _struct(
     ("authority_id", L),

@@ -162,12 +162,13 @@ class _DocumentsReader(DataSourceReader):
 
     def partitions(self):
         # One small record per authority, and one task per document.
-        listed = json.loads(fetch(self.url, self.endpoint_policy, API_HEADERS)[0])["authorities"]
-        rows = [(a.get("LocalAuthorityId"), a.get("Name", ""), a.get("FileName"), a.get("LastPublishedDate")) for a in listed]
+        listed = json.loads(fetch(self.url, self.endpoint_policy, API_HEADERS)[0]).get("authorities", [])
+        rows = [(a.get("LocalAuthorityId"), a.get("Name", ""), a.get("FileName"), a.get("LastPublishedDate") or "") for a in listed]
         return [InputPartition(row) for row in rows if row[2]]
 
     def read(self, partition):
-        yield (*partition.value, fetch_listed(partition.value[2], self.policy, self.schemes)[0])
+        if partition is not None:  # Spark asks once when nothing is listed
+            yield (*partition.value, fetch_listed(partition.value[2], self.policy, self.schemes)[0])
 
 
 class EstablishmentsSource(FeedDataSource):

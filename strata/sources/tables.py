@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates ``path`` and its parents where they are missing."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -135,5 +135,8 @@ def test_documents_of_the_authority_list_as_a_source(spark, tmp_path):
     listed = [{"LocalAuthorityId": i, "FileName": f"file://{tmp_path}/d{i}.xml"} for i in range(2)] + [{"LocalAuthorityId": 9, "FileName": ""}]
     (tmp_path / "Authorities").write_text(json.dumps({"authorities": listed}))
     assert "fhrs_establishments" in http.register_sources(spark)
-    docs = spark.read.format("fhrs_establishments").options(url=f"file://{tmp_path}/Authorities", schemes="file").load()
-    assert sorted((r.authority_id, r.authority_name, r.raw) for r in docs.collect()) == [(0, "", "<R>0</R>"), (1, "", "<R>1</R>")]
+    source = spark.read.format("fhrs_establishments").options(url=f"file://{tmp_path}/Authorities", schemes="file")
+    docs = source.load()
+    assert sorted((r.authority_id, r.authority_name, r.last_published, r.raw) for r in docs.collect()) == [(0, "", "", "<R>0</R>"), (1, "", "", "<R>1</R>")]
+    (tmp_path / "Authorities").write_text("{}")  # without its array, the list names nothing
+    assert source.load().count() == 0
