@@ -27,3 +27,5 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, base + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    # Arrow keeps freed memory for itself, far more than the next batch's first slice needs.
+    pa.default_memory_pool().release_unused()
