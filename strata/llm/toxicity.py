@@ -1,8 +1,8 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: look-alike letters of other alphabets and digits that
-stand for letters become the letters they imitate, and whatever is no letter ends
-a word.  An Aho-Corasick automaton then finds all entries of the lexicon in one
+stand for letters become the letters they imitate, accents and invisible characters
+go, and whatever else is no letter ends a word.  An Aho-Corasick automaton then finds all entries of the lexicon in one
 pass over the text, whole words and word beginnings alike; exception phrases
 silence the entries inside them.  The weights found are summed and divided by the
 logarithm of the text's length, and a fitted logistic curve turns that into a score.
@@ -14,6 +14,7 @@ labelled documents, as the log-odds of occurring in a toxic one.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,16 +32,32 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "sore loser")
 INSULT_WEIGHT = 5.0
 SAMPLE = 10_000
 STEMS = (4, 5, 6)
-ENTRIES = 2_000
 
 # Cyrillic and Greek letters, then digits and signs, with the Latin letters they imitate.
 LOOK_ALIKES = dict(zip("аеорсухіјѕкмтнвαοερτνικυ", "aeopcyxijskmthbaoeptviku")) | dict(zip("013457@$", "oieastas"))
-FOLD = {c: " " for c in range(0x3000) if not chr(c).isalpha()} | {ord(a): b for a, b in LOOK_ALIKES.items()}
+
+
+class _Fold(dict):
+    """What each character stands for, worked out when it first occurs."""
+
+    def __missing__(self, point: int) -> str:
+        self[point] = "".join(map(self._letter, unicodedata.normalize("NFKD", chr(point)).lower()))
+        return self[point]
+
+    @staticmethod
+    def _letter(c: str) -> str:
+        if c in LOOK_ALIKES or c.isalpha():
+            return LOOK_ALIKES.get(c, c)
+        # Marks such as accents, and format characters such as zero-width spaces.
+        return "" if unicodedata.category(c) in ("Mn", "Mc", "Me", "Cf") else " "
+
+
+FOLD = _Fold()
 
 
 def folded(text: str | None) -> str:
     """The text's words in folded form, one space around each."""
-    return f" {' '.join((text or '').lower().translate(FOLD).split())} "
+    return f" {' '.join((text or '').translate(FOLD).split())} "
 
 
 def terms(text: str | None) -> set[str]:
@@ -79,9 +96,15 @@ class Lexicon:
                 silent.append((start, end))
             else:
                 words[start] = max(weight, words.get(start, 0.0))
-        if silent:
-            words = {at: w for at, w in words.items() if not any(a <= at < b for a, b in silent)}
-        return sum(words.values()) / math.log(math.e + text.count(" "))
+        # Both in order of their starts: the phrases begun so far silence up to ``until``.
+        silent.sort(reverse=True)
+        total, until = 0.0, 0
+        for at in sorted(words):
+            while silent and silent[-1][0] <= at:
+                until = max(until, silent.pop()[1])
+            if at >= until:
+                total += words[at]
+        return total / math.log(math.e + text.count(" "))
 
     def score(self, burden: float) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * (burden - self.middle)))))
@@ -105,7 +128,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     About ``sample`` labelled documents are read, up to a quarter of them toxic.  An
     entry joins when it occurs in toxic ones so much more often that chance would
-    not bring one such entry among all those counted.  Repeated labels of an id
+    not bring one such entry among all those counted; the sample bounds their number.  Repeated labels of an id
     count once, as toxic if any is.  Without toxic labels the starting list remains.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -133,7 +156,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
         surprise = math.log(counts.count()) / math.log((all_clean + all_toxic) / all_toxic)
         odds = F.log((F.col("toxic") + 0.5) / (all_toxic + 1)) - F.log((F.col("clean") + 0.5) / (all_clean + 1))
         heavy = counts.withColumn("weight", odds).where((F.col("toxic") >= surprise) & (F.col("weight") > 3) & (F.col("entry") != ""))
-        lexicon.weights |= {r.entry: r.weight for r in heavy.orderBy(F.desc("toxic"), "entry").limit(ENTRIES).collect()}
+        lexicon.weights |= {r.entry: r.weight for r in heavy.collect()}
         weighed = with_toxicity(texts, "text", lexicon).select("burden", "toxic").toPandas()
         _fit_curve(lexicon, weighed["burden"].to_numpy(), weighed["toxic"].to_numpy() == 1)
     return lexicon

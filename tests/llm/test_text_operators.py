@@ -175,6 +175,23 @@ def test_quality_runs_no_python(odd):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_stop_words_count_only_in_languages_with_a_list(spark):
+    # Sixty made-up words, none of them a listed stop word.
+    text = " ".join(f"sana{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = spark.createDataFrame([("fi", text), ("en", text), (None, text), ("fi", "short")], "lang string, text string")
+    found = quality.judge_quality(rows, "text", lang_col="lang").collect()
+    assert [r.kept for r in found] == [True, False, False, False]
+
+
+def test_a_repeated_text_is_fitted_once(spark, monkeypatch):
+    # Made-up labelled rows; one text makes up nearly all of them.
+    rows = [("en", "the same words again")] * 500 + [("en", f"some words {'ab' * i}") for i in range(20)] + [("fr", f"des mots {'cd' * i}") for i in range(20)]
+    fitted = []
+    monkeypatch.setattr(language, "train_ftrl", lambda model, rows: fitted.extend(rows))
+    language.fit_languages(spark.createDataFrame(rows, "lang string, text string"), "text", "lang", sample=10_000)
+    assert len(fitted) == 41 - len(range(0, 41, 5))
+
+
 def test_languages_of_held_out_documents(spark, sf_mid):
     found = jobs.document_languages(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right, n = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("lang")).first()
@@ -197,10 +214,24 @@ def test_toxic_words_behind_digits_and_look_alikes():
     automaton = lexicon.automaton()
     assert lexicon.burden("You 1D10T!", automaton) > 0 and lexicon.burden("іdіоt", automaton) > 0 and lexicon.burden("moronic", automaton) > 0
     assert lexicon.burden("idiotic humor", automaton) == lexicon.burden(None, automaton) == lexicon.burden("", automaton) == 0
+    for text in ("idiot\U0001f600", "idiot\uff01", "i\u0301diot", "\u00eddiot", "id\u200biot", "\uff29diot"):
+        assert lexicon.burden(text, automaton) > 0, ascii(text)
     trash = toxicity.Lexicon({" trash ": 5.0})
     assert trash.burden("a trash can", trash.automaton()) == 0 < trash.burden("trash, can it", trash.automaton()) or trash.burden("trash talk", trash.automaton()) > 0
 
 
+def test_exception_phrases_silence_the_words_in_them():
+    # Mild insults in random order, against a search of every phrase for every word.
+    lexicon = toxicity.Lexicon({" trash ": 5.0, " sore ": 1.0, " loser ": 2.0, " can ": 0.5}, exceptions=("trash can", "sore loser", "can sore"))
+    automaton, random = lexicon.automaton(), np.random.default_rng(4)
+    for _ in range(200):
+        words = [str(w) for w in random.choice(["trash", "can", "sore", "loser", "x"], random.integers(1, 12))]
+        silent = {i + k for i, pair in enumerate(zip(words, words[1:])) if " ".join(pair) in lexicon.exceptions for k in (0, 1)}
+        heavy = sum(lexicon.weights.get(f" {w} ", 0) for i, w in enumerate(words) if i not in silent)
+        assert lexicon.burden(" ".join(words), automaton) == pytest.approx(heavy / np.log(np.e + len(words) + 1))
+    assert lexicon.burden("trash can " * 300_000, automaton) == 0
+
+
 def test_kept_text_digest(spark, odd_dir):
     found = jobs.documents_without_repeated_lines(spark, odd_dir).where("n_dropped = 0").join(spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text"), "doc_id").collect()
     by_id = collections.defaultdict(set)
