@@ -94,8 +94,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document, and whether it is kept."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.judge_quality(docs, "text").drop("text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return quality.judge_quality(docs, "text", lang_col="lang").drop("text", "lang")
 
 
 def pack_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

@@ -108,7 +108,8 @@ def fit_languages(docs: DataFrame, text_col: str, lang_col: str, *, sample: int
 
     Every such row counts towards the document frequencies.  About ``sample`` of
     them, as many of each language as there are, are fitted; only their n-gram
-    counts reach the driver.  Without such rows the model knows no language.
+    counts reach the driver, and those of a repeated text once.  Without such rows
+    the model knows no language.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -124,22 +125,22 @@ def fit_languages(docs: DataFrame, text_col: str, lang_col: str, *, sample: int
                 frequency[used] += 1
                 n += 1
                 if chosen < share[lang]:
-                    rows.append((lang, used, counts))
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 3, arrow)], schema=arrow)
+                    rows.append((lang, used, counts, chosen))
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, arrow)], schema=arrow)
         used = np.flatnonzero(frequency)
         if n:
-            yield pa.record_batch([pa.array([None], pa.string()), pa.array([np.append(used, BUCKETS)], arrow[1].type), pa.array([np.append(frequency[used], n)], arrow[2].type)], schema=arrow)
+            yield pa.record_batch([pa.array([None], pa.string()), pa.array([np.append(used, BUCKETS)], arrow[1].type), pa.array([np.append(frequency[used], n)], arrow[2].type), pa.array([None], pa.float64())], schema=arrow)
 
-    arrow = pa.schema([("lang", pa.string()), ("used", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+    arrow = pa.schema([("lang", pa.string()), ("used", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("chosen", pa.float64())])
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    counted = labelled.withColumn("chosen", chosen).mapInArrow(count, "lang string, used array<int>, counts array<int>").checkpoint()
+    counted = labelled.withColumn("chosen", chosen).mapInArrow(count, "lang string, used array<int>, counts array<int>, chosen double").checkpoint()
     merged = counted.where("lang is null").select(F.explode(F.arrays_zip("used", "counts")).alias("b")).groupBy("b.used").agg(F.sum("b.counts")).collect()
     frequency = np.zeros(BUCKETS + 1)
     for bucket, n in merged:
         frequency[bucket] = n
     idf = np.log((1 + frequency[BUCKETS]) / (1 + frequency[:BUCKETS])) + 1
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
-    fitted = counted.where("lang is not null").toArrow()
+    fitted = counted.where("lang is not null").dropDuplicates(["lang", "chosen"]).orderBy("chosen", "lang").drop("chosen").toArrow()
     rows = [(languages.index(lang.as_py()), used.values.to_numpy(), n.values.to_numpy()) for lang, used, n in zip(*fitted.columns)]
     train_ftrl(model, [r for i, r in enumerate(rows) if i % 5])
     calibrate(model, rows[::5])

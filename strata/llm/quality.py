@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
-# Frequent function words of English, French, German and Spanish.
-STOP_WORDS = (
-    "the of and to in is that for it was as with be by on are this from or an at "
-    "le la les de des et un une en dans est que pour sur pas du "
-    "der die das und von zu mit den ist nicht ein eine im für auf "
-    "el los las y del por con no su para se lo al"
-).split()
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that for it was as with be by on are this from or an at".split(),
+    "fr": "le la les de des et un une en dans est que pour sur pas du".split(),
+    "de": "der die das und von zu mit den ist nicht ein eine im für auf".split(),
+    "es": "el la los las de y en del por con no su para se lo al un".split(),
+}
+ALL_STOP_WORDS = sorted(set().union(*STOP_WORDS.values()))
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def measures(text: Column) -> Column:
             F.size(w).alias("n_words"),
             F.length(F.array_join(w, "")).alias("word_chars"),
             _repeated_words(w).alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(ALL_STOP_WORDS))).alias("n_stop_words"),
         ]
 
     def of_lines(n: Column) -> list[Column]:
@@ -122,18 +123,20 @@ def measures(text: Column) -> Column:
     )
 
 
-def judge_quality(docs: DataFrame, text_col: str, rules: Sequence[Rule] = RULES, *, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, text_col: str, rules: Sequence[Rule] = RULES, *, lang_col: str | None = None, least_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
     """``docs`` with the measures, ``base_failed`` and ``kept``.
 
     A text fails the base rules with fewer than ``least_words`` words, or when over
     ``most_repeated`` of them lie in repeated three-word windows; the others are
-    kept when all ``rules`` hold.  A null or empty text fails.  Columns of these
-    names are replaced; repeated rows stay.
+    kept when all ``rules`` hold.  Rules on stop words are waived where ``lang_col``
+    names a language that has no list of them.  A null or empty text fails.  Columns
+    of these names are replaced; repeated rows stay.
     """
     m = "__measures"
     found = docs.drop(*MEASURES, "base_failed", "kept").withColumn(m, measures(F.col(text_col)))
     place = {c: m for c in MEASURES} | dict.fromkeys(("n_words", "word_chars", "n_repeat_words", "n_stop_words"), f"{m}.words") | dict.fromkeys(("n_lines", "n_dup_lines"), f"{m}.lines")
     found = found.withColumns({c: F.col(f"{place[c]}.{c}").cast("long") for c in MEASURES}).drop(m)
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    kept = reduce(Column.__and__, [r.holds() for r in rules], ~failed)
+    unlisted = F.coalesce(~F.col(lang_col).isin(list(STOP_WORDS)), F.lit(False)) if lang_col else F.lit(False)
+    kept = reduce(Column.__and__, [r.holds() | unlisted if r.part == "n_stop_words" else r.holds() for r in rules], ~failed)
     return found.withColumns({"base_failed": failed, "kept": kept})

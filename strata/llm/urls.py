@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -107,12 +108,13 @@ def judge_urls(pages: DataFrame, url_col: str, host_rules: Sequence[HostRule], p
 
     @F.arrow_udf("int")
     def deciding(places: pa.Array) -> pa.Array:
-        fits = [re.compile(r, re.DOTALL).match for r in regexes]
+        # Compiled when a URL first fetches the rule.
+        fits = cache(lambda n: re.compile(regexes[n], re.DOTALL).match)
         tokens_of = re.compile(TOKEN).findall
 
         def best(place: str) -> int | None:
             candidates = {n for token in {None, *tokens_of(place)} for n in index.get(token, ())}
-            return max((n for n in candidates if fits[n](place)), key=order.__getitem__, default=None)
+            return max((n for n in candidates if fits(n)(place)), key=order.__getitem__, default=None)
 
         return pa.array([best(p.as_py()) for p in places], pa.int32())
 
