@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge_quality(docs, "text").where("kept").select(docs.columns)
+    return quality.judge_quality(docs, "text", lang_col="lang").where("kept").select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
