@@ -230,11 +230,12 @@ _ARROW_FETCHED = pa.schema(
 )
 
 
-def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[str]):
-    schema = _ARROW_FETCHED.append(pa.field("attempts", pa.int32())) if with_attempts else _ARROW_FETCHED
+def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[str], keep: Sequence[str]):
+    attempts_field = [pa.field("attempts", pa.int32())] if with_attempts else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            schema = pa.schema([*_ARROW_FETCHED, *[batch.schema.field(c) for c in keep], *attempts_field])
             for row in batch.to_pylist():
                 body, attempts = fetch_listed(row["file_url"], policy, schemes)
                 row["raw"] = body
@@ -252,21 +253,25 @@ def fetch_documents(
     tasks: int | None = None,
     with_attempts: bool = False,
     schemes: Sequence[str] = WEB,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Downloads every listed document: one output row per work-list row.
 
     ``worklist`` has ``authority_id``, ``authority_name``, ``file_url`` and
     ``last_published`` (as text); ``tasks`` sets the number of parallel
     downloads, and so the load on the publisher (default: one per core of the
-    cluster).  A URL of a scheme other than ``schemes`` fails the job.  With ``with_attempts`` the
-    rows also carry how many attempts each download took.
+    cluster).  A URL of a scheme other than ``schemes`` fails the job.  The rows also carry
+    the work list's columns ``keep`` and, with ``with_attempts``, how many attempts each
+    download took.
     """
     work = worklist.select(
         F.col("authority_id").cast("bigint"),
         F.col("authority_name").cast("string"),
         F.col("file_url").cast("string"),
         F.col("last_published").cast("string"),
+        *keep,
     )
     work = work.repartition(tasks or worklist.sparkSession.sparkContext.defaultParallelism)
-    out = T.StructType(FETCHED.fields + [T.StructField("attempts", T.IntegerType())]) if with_attempts else FETCHED
-    return work.mapInArrow(_fetch_batches(policy, with_attempts, schemes), out)
+    attempts_field = [T.StructField("attempts", T.IntegerType())] if with_attempts else []
+    out = T.StructType(FETCHED.fields + [work.schema[c] for c in keep] + attempts_field)
+    return work.mapInArrow(_fetch_batches(policy, with_attempts, schemes, keep), out)
