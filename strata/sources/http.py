@@ -238,11 +238,9 @@ def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[s
             schema = pa.schema([*_ARROW_FETCHED, *[batch.schema.field(c) for c in keep], *attempts_field])
             for row in batch.to_pylist():
                 body, attempts = fetch_listed(row["file_url"], policy, schemes)
-                row["raw"] = body
-                if with_attempts:
-                    row["attempts"] = attempts
-                # One document per output batch: a task holds one body at a time.
-                yield pa.RecordBatch.from_pylist([row], schema=schema)
+                # One document per output batch, and none kept in the listed rows: a task
+                # holds one body at a time.
+                yield pa.RecordBatch.from_pylist([row | {"raw": body, "attempts": attempts}], schema=schema)
 
     return run
 

@@ -4,7 +4,9 @@ with ``file://`` URLs and a scripted transport; no server is started."""
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from strata import feeds
@@ -140,3 +142,17 @@ def test_documents_of_the_authority_list_as_a_source(spark, tmp_path):
     assert sorted((r.authority_id, r.authority_name, r.last_published, r.raw) for r in docs.collect()) == [(0, "", "", "<R>0</R>"), (1, "", "", "<R>1</R>")]
     (tmp_path / "Authorities").write_text("{}")  # without its array, the list names nothing
     assert source.load().count() == 0
+
+
+def test_a_task_holds_one_fetched_body_at_a_time():
+    size, n = 4 << 20, 20
+    # Made-up documents of one repeated letter.
+    policy = http.RetryPolicy(transport=lambda url, headers, timeout: http.Response(200, b"x" * size))
+    listed = pa.RecordBatch.from_pylist([{"authority_id": i, "authority_name": "", "file_url": f"https://x.example/{i}", "last_published": ""} for i in range(n)])
+    tracemalloc.start()
+    try:
+        fetched = sum(batch.num_rows for batch in http._fetch_batches(policy, False, http.WEB, [])(iter([listed])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert fetched == n and peak < 5 * size
