@@ -134,3 +134,13 @@ def test_observation_scan_prunes_columns(spark, sf_small):
     df = obs_jobs.observations_per_run_by_authority(spark, sf_small)
     plan = _plan(df)
     assert "ReadSchema: struct<FHRSID:bigint,LocalAuthorityName:string,ingest_timestamp:timestamp>" in plan, plan
+
+
+def test_a_fold_moves_each_row_once(spark):
+    stored = "key bigint, a string, b string, __START_AT timestamp, __END_AT timestamp, __LAST_SEEN timestamp"
+    opened, closed = spark.createDataFrame([(1, "A", None, t(1), None, t(1))], stored), spark.createDataFrame([], stored)
+    batch = spark.createDataFrame(rows((1, "B", None, 2), (1, "B", None, 2)), SCHEMA).drop("note")
+    versions, whole = fold_batch(opened, closed, batch, batch, ["key"], "seq", ["a", "b"])
+    plan = _plan(versions)
+    assert plan.count("Exchange hashpartitioning") == 1 and not whole, plan
+    assert versions.count() == 2
