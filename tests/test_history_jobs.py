@@ -72,6 +72,14 @@ def test_batches_in_order_leave_closed_versions_alone(spark, sf_small, tmp_path)
     assert fold(stamps[1], nothing) == fold(stamps[3], nothing) == before  # replays
 
 
+def test_snapshots_are_stored_once_beside_the_history(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_jobs, "run_folder", lambda spark, label: str(tmp_path))
+    history_jobs.establishment_history_incremental(spark, sf_small)
+    beside = [str(f) for f in tmp_path.iterdir() if f.name != "silver"]
+    stored = sum(spark.read.option("recursiveFileLookup", "true").parquet(f).count() for f in beside)
+    assert stored == observations.load_observations(spark, sf_small).count()
+
+
 def test_many_batches_are_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "MOST_FOLDERS", 3)
     rows = [(1, f"name {n}", dt.datetime(2024, 1, n)) for n in range(1, 9)]
