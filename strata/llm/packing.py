@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import slices
-from strata.llm.pieces import Memory, joined_by_word, packed
+from strata.llm.pieces import Memory, glued, joined_by_word, packed
 from strata.sources.tables import ensure_checkpoint_dir
 
 CAPACITY = 4096
@@ -79,10 +79,14 @@ class WordTokenizer:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         cut = [self._cut(w) for w in words]
-        new = list({p for pieces in cut if pieces for p in pieces})
-        ids = dict(zip(new, self.pieces.of(pa.array(new, pa.string())).to_pylist()))
-        whole = iter(self.tokenizer.encode_batch_fast([w for w, pieces in zip(words, cut) if pieces is None], add_special_tokens=False))
-        return [packed(next(whole).ids) if pieces is None else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+        pieces = pa.array([p or [] for p in cut], pa.list_(pa.string()))
+        numbered = pieces.values.dictionary_encode()
+        joined = glued(self.pieces.of(numbered.dictionary).take(numbered.indices), pieces.offsets.to_numpy()).to_pylist()
+        others = [i for i, p in enumerate(cut) if p is None]
+        if others:
+            for i, whole in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+                joined[i] = packed(whole.ids)
+        return joined
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Packed ids of each text."""
