@@ -240,7 +240,12 @@ def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[s
                 body, attempts = fetch_listed(row["file_url"], policy, schemes)
                 # One document per output batch, and none kept in the listed rows: a task
                 # holds one body at a time.
-                yield pa.RecordBatch.from_pylist([row | {"raw": body, "attempts": attempts}], schema=schema)
+                fetched = pa.RecordBatch.from_pylist([row | {"raw": body, "attempts": attempts}], schema=schema)
+                del body
+                yield fetched
+                del fetched
+                # Arrow keeps freed memory for itself, and a worker lives on after its task.
+                pa.default_memory_pool().release_unused()
 
     return run
 
