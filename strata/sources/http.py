@@ -25,6 +25,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import Protocol
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -230,18 +231,40 @@ _ARROW_FETCHED = pa.schema(
 )
 
 
-def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[str], keep: Sequence[str]):
-    attempts_field = [pa.field("attempts", pa.int32())] if with_attempts else []
+class DocumentStore(Protocol):
+    """Where tasks put each document as soon as it is fetched.  Must be picklable."""
+
+    def holds(self, row: dict) -> bool:
+        """True when the document of this work-list row was put here before."""
+
+    def put(self, document: pa.RecordBatch) -> None:
+        """Keeps a fetched document, given as one row, for good."""
+
+
+def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[str], keep: Sequence[str], store: DocumentStore | None = None):
+    more = [pa.field("attempts", pa.int32())] if with_attempts else []
+    more += [pa.field("failure", pa.string())] if store is not None else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([*_ARROW_FETCHED, *[batch.schema.field(c) for c in keep], *attempts_field])
+            schema = pa.schema([*_ARROW_FETCHED, *[batch.schema.field(c) for c in keep], *more])
             for row in batch.to_pylist():
-                body, attempts = fetch_listed(row["file_url"], policy, schemes)
+                if store is not None and store.holds(row):
+                    continue
+                try:
+                    body, attempts = fetch_listed(row["file_url"], policy, schemes)
+                except FetchError as e:
+                    if store is None:
+                        raise
+                    yield pa.RecordBatch.from_pylist([row | {"failure": str(e)}], schema=schema)
+                    return
                 # One document per output batch, and none kept in the listed rows: a task
                 # holds one body at a time.
                 fetched = pa.RecordBatch.from_pylist([row | {"raw": body, "attempts": attempts}], schema=schema)
                 del body
+                if store is not None:
+                    store.put(fetched)
+                    fetched = pa.RecordBatch.from_pylist([row | {"attempts": attempts}], schema=schema)
                 yield fetched
                 del fetched
                 # Arrow keeps freed memory for itself, and a worker lives on after its task.
@@ -257,6 +280,7 @@ def fetch_documents(
     with_attempts: bool = False,
     schemes: Sequence[str] = WEB,
     keep: Sequence[str] = (),
+    store: DocumentStore | None = None,
 ) -> DataFrame:
     """Downloads every listed document: one output row per work-list row.
 
@@ -266,6 +290,11 @@ def fetch_documents(
     cluster).  A URL of a scheme other than ``schemes`` fails the job.  The rows also carry
     the work list's columns ``keep`` and, with ``with_attempts``, how many attempts each
     download took.
+
+    With ``store``, each document goes there as soon as it is fetched, and its row comes
+    without ``raw``.  Documents that the store holds, as after a task that was lost half-way,
+    are neither fetched again nor returned.  A download that fails for good then ends its
+    own task only, with a row that says why in ``failure``: the others go on.
     """
     work = worklist.select(
         F.col("authority_id").cast("bigint"),
@@ -275,6 +304,7 @@ def fetch_documents(
         *keep,
     )
     work = work.repartition(tasks or worklist.sparkSession.sparkContext.defaultParallelism)
-    attempts_field = [T.StructField("attempts", T.IntegerType())] if with_attempts else []
-    out = T.StructType(FETCHED.fields + [work.schema[c] for c in keep] + attempts_field)
-    return work.mapInArrow(_fetch_batches(policy, with_attempts, schemes, keep), out)
+    more = [T.StructField("attempts", T.IntegerType())] if with_attempts else []
+    more += [T.StructField("failure", T.StringType())] if store is not None else []
+    out = T.StructType(FETCHED.fields + [work.schema[c] for c in keep] + more)
+    return work.mapInArrow(_fetch_batches(policy, with_attempts, schemes, keep, store), out)

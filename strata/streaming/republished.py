@@ -12,8 +12,15 @@ downloaded once for every run that lists it so.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +29,7 @@ from strata.functions import json as js
 from strata.plans.lookups import authority_elements
 from strata.plans.raw_tables import raw_path, raw_schema, read_raw
 from strata.sources.http import DOCUMENT_POLICY, WEB, RetryPolicy, fetch_documents
-from strata.sources.tables import ensure_checkpoint_dir
+from strata.sources.tables import ensure_checkpoint_dir, make_folder, mounted_path
 from strata.streaming.streams import StreamRun, finish, keep_all_progress, read_stream
 
 TS = schemas.INGEST_TS
@@ -56,23 +63,57 @@ def _held(editions: DataFrame, documents: DataFrame, how: str) -> DataFrame:
     return editions.alias("e").join(held, same, how)
 
 
+@dataclass(frozen=True)
+class EditionFiles:
+    """The raw table of documents in the mounted folder ``path``, one file per edition.
+
+    A file gets its name when it is complete, so readers never see half a document, and
+    the name follows from the edition, so none is there twice."""
+
+    path: str
+
+    def _file(self, row: dict) -> str:
+        edition = json.dumps([row["file_url"], *[at and at.timestamp() for at in (row["edition"], None if row["edition"] else row[TS])]])
+        return f"part-{hashlib.sha256(edition.encode()).hexdigest()}.parquet"
+
+    def holds(self, row: dict) -> bool:
+        return os.path.exists(os.path.join(self.path, self._file(row)))
+
+    def put(self, document: pa.RecordBatch) -> None:
+        name = self._file(document.select(["file_url", "edition", TS]).to_pylist()[0])
+        table = pa.table({c: document["edition" if c == "last_published" else c] for c in raw_schema(feeds.ESTABLISHMENTS).fieldNames()})
+        unfinished = os.path.join(self.path, f"_{uuid.uuid4().hex}-{name}")
+        pq.write_table(table, unfinished)
+        os.replace(unfinished, os.path.join(self.path, name))
+
+
 def download_editions(spark: SparkSession, responses: DataFrame, root: str, *, policy: RetryPolicy = DOCUMENT_POLICY, schemes: Sequence[str] = WEB) -> int:
     """Downloads the editions that ``responses`` list and the raw table of documents
     lacks, stamped with the first run that lists them; returns their number.
 
-    Each task commits its documents by itself when it ends (there are as many tasks as
-    documents), so a failed or stopped run keeps what it finished.
+    Every document is in the table as soon as it is downloaded, so a failed or stopped run
+    keeps what it finished.  On a mounted file system the tasks, one per core, write each
+    document's file themselves.  Elsewhere only Spark can write, and only whole tasks: there
+    are as many tasks as documents then, which takes several times as long.
     """
     ensure_checkpoint_dir(spark)
+    path = raw_path(root, feeds.ESTABLISHMENTS)
     # Fixed before the first download: the table of documents grows meanwhile.
     due = _held(listed_editions(responses), read_raw(spark, root, feeds.ESTABLISHMENTS), "left_anti").checkpoint()
     count = due.count()
     if count:
-        worklist = due.withColumn("last_published", F.col("published"))
-        docs = fetch_documents(worklist, policy, count, schemes=schemes, keep=[TS])
-        docs = docs.withColumn("last_published", js.utc_stamp(F.col("last_published")))
-        table = docs.select(*raw_schema(feeds.ESTABLISHMENTS).fieldNames()).write.mode("append")
-        table.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(raw_path(root, feeds.ESTABLISHMENTS))
+        worklist = due.withColumn("edition", F.col("last_published")).withColumn("last_published", F.col("published"))
+        folder = mounted_path(spark, path)
+        if folder:
+            make_folder(spark, path)
+            docs = fetch_documents(worklist, policy, schemes=schemes, keep=[TS, "edition"], store=EditionFiles(folder))
+            failure = docs.agg(F.min("failure")).first()[0]
+            if failure:
+                raise RuntimeError(failure)
+        else:
+            docs = fetch_documents(worklist, policy, count, schemes=schemes, keep=[TS, "edition"]).withColumn("last_published", F.col("edition"))
+            table = docs.select(*raw_schema(feeds.ESTABLISHMENTS).fieldNames()).write.mode("append")
+            table.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
     return count
 
 
