@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.observations import KEY, TRACKED, TS, load_observations
+from strata.sources.tables import ensure_checkpoint_dir
 
 LOG = logging.getLogger(__name__)
 AUTHORITY = "LocalAuthorityName"
@@ -57,6 +58,7 @@ def shuffle_partitions(load: DataFrame, *, row_bytes: int = ROW_BYTES, partition
 
 def history_partition_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes up the next history build and logs the shuffle partitions to give it."""
-    load = history_load(load_observations(spark, folder)).persist()
+    ensure_checkpoint_dir(spark)
+    load = history_load(load_observations(spark, folder)).checkpoint()
     LOG.info("the next history build suits %d shuffle partitions", shuffle_partitions(load))
     return load
