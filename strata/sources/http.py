@@ -19,6 +19,7 @@ Bodies are decoded with the charset the response declares, else UTF-8.
 
 from __future__ import annotations
 
+import codecs
 import json
 import time
 import urllib.error
@@ -57,6 +58,23 @@ class Response:
     body: bytes
     charset: str | None = None
 
+    def text(self) -> str:
+        return self.body.decode(self.charset or "utf-8", errors="replace")
+
+    def column(self) -> pa.Array:
+        """``text`` as a column of one row.  A body in UTF-8 becomes the column as it is:
+        strings of documents need several times the memory, and leave gaps in it that
+        make a long-lived worker grow with every document."""
+        if codecs.lookup(self.charset or "utf-8").name == "utf-8":
+            ends = pa.array([0, len(self.body)], pa.int32()).buffers()[1]
+            column = pa.StringArray.from_buffers(1, ends, pa.py_buffer(self.body))
+            try:
+                column.validate(full=True)
+                return column
+            except pa.ArrowInvalid:  # bytes that are not UTF-8 are replaced
+                pass
+        return pa.array([self.text()], pa.string())
+
 
 def urllib_transport(url: str, headers: dict, timeout: float) -> Response:
     """Plain standard-library transport; HTTP errors become responses."""
@@ -88,15 +106,21 @@ class RetryPolicy:
 DOCUMENT_POLICY = RetryPolicy(timeout=120.0)
 
 
-def fetch_listed(url: str, policy: RetryPolicy, schemes: Sequence[str] = WEB) -> tuple[str, int]:
-    """``fetch`` for a URL taken from a manifest: only ``schemes`` are followed."""
+def fetch_listed(url: str, policy: RetryPolicy, schemes: Sequence[str] = WEB) -> tuple[Response, int]:
+    """``respond`` for a URL taken from a manifest: only ``schemes`` are followed."""
     if urlsplit(url).scheme not in schemes:
         raise FetchError(url, None, f"only {', '.join(schemes)} URLs are fetched")
-    return fetch(url, policy)
+    return respond(url, policy)
 
 
 def fetch(url: str, policy: RetryPolicy, headers: dict | None = None) -> tuple[str, int]:
     """(body text, attempts) of ``url`` under ``policy``."""
+    response, attempts = respond(url, policy, headers)
+    return response.text(), attempts
+
+
+def respond(url: str, policy: RetryPolicy, headers: dict | None = None) -> tuple[Response, int]:
+    """(successful response, attempts) of ``url`` under ``policy``."""
     headers = headers or {}
     attempt = 0
     while True:
@@ -106,7 +130,7 @@ def fetch(url: str, policy: RetryPolicy, headers: dict | None = None) -> tuple[s
         except (urllib.error.URLError, OSError) as e:
             resp, error = None, str(e)
         if resp is not None and 200 <= resp.status < 300:
-            return resp.body.decode(resp.charset or "utf-8", errors="replace"), attempt
+            return resp, attempt
         if resp is not None and resp.status not in policy.statuses:
             raise FetchError(url, resp.status, f"HTTP {resp.status}")
         if attempt > policy.total:
@@ -169,7 +193,7 @@ class _DocumentsReader(DataSourceReader):
 
     def read(self, partition):
         if partition is not None:  # Spark asks once when nothing is listed
-            yield (*partition.value, fetch_listed(partition.value[2], self.policy, self.schemes)[0])
+            yield (*partition.value, fetch_listed(partition.value[2], self.policy, self.schemes)[0].text())
 
 
 class EstablishmentsSource(FeedDataSource):
@@ -252,7 +276,7 @@ def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[s
                 if store is not None and store.holds(row):
                     continue
                 try:
-                    body, attempts = fetch_listed(row["file_url"], policy, schemes)
+                    response, attempts = fetch_listed(row["file_url"], policy, schemes)
                 except FetchError as e:
                     if store is None:
                         raise
@@ -260,11 +284,12 @@ def _fetch_batches(policy: RetryPolicy, with_attempts: bool, schemes: Sequence[s
                     return
                 # One document per output batch, and none kept in the listed rows: a task
                 # holds one body at a time.
-                fetched = pa.RecordBatch.from_pylist([row | {"raw": body, "attempts": attempts}], schema=schema)
-                del body
+                listed = pa.RecordBatch.from_pylist([row | {"attempts": attempts}], schema=schema)
+                fetched = listed.set_column(schema.get_field_index("raw"), schema.field("raw"), response.column())
+                del response
                 if store is not None:
                     store.put(fetched)
-                    fetched = pa.RecordBatch.from_pylist([row | {"attempts": attempts}], schema=schema)
+                    fetched = listed
                 yield fetched
                 del fetched
                 # Arrow keeps freed memory for itself, and a worker lives on after its task.

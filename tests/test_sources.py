@@ -65,6 +65,16 @@ def test_charset_and_utf8_default():
     assert http.fetch("x", http.RetryPolicy(transport=t))[0] == "Café"
 
 
+@pytest.mark.parametrize(
+    ("body", "charset"),
+    # The third body is broken on purpose: its last character is cut off.
+    [("Tŷ Bwyta 🍴".encode(), None), (b"", "UTF-8"), ("Caffi Tŷ".encode()[:-1], "utf8"), ("Café".encode("latin-1"), "latin-1")],
+)
+def test_column_of_a_body_is_its_text(body, charset):
+    response = http.Response(200, body, charset)
+    assert response.column().to_pylist() == [response.text()] == [body.decode(charset or "utf-8", "replace")]
+
+
 def test_endpoint_source_reads_whole_body(spark, tmp_path):
     payload = {"countries": [{"id": 1, "name": "A"}]}
     (tmp_path / "Countries").write_text(json.dumps(payload))
@@ -156,3 +166,17 @@ def test_a_task_holds_one_fetched_body_at_a_time():
     finally:
         tracemalloc.stop()
     assert fetched == n and peak < 5 * size
+
+
+def test_fetched_documents_are_not_copied_into_strings():
+    # A made-up document; as a string it takes two bytes a letter, as Welsh needs.
+    body = b"x" * (4 << 20) + "ŵ".encode()
+    policy = http.RetryPolicy(transport=lambda url, headers, timeout: http.Response(200, body))
+    listed = pa.RecordBatch.from_pylist([{"authority_id": i, "authority_name": "", "file_url": f"https://x.example/{i}", "last_published": ""} for i in range(3)])
+    tracemalloc.start()
+    try:
+        rows = sum(batch.num_rows for batch in http._fetch_batches(policy, False, http.WEB, [])(iter([listed])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 3 and peak < len(body)
